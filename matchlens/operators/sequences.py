@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER = [F.col("start_time").asc(), F.col("match_id").asc()]
+ORDER = ("start_time", "match_id")
 
 
 def _prepared(seats: DataFrame) -> DataFrame:
