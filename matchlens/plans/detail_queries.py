@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,14 @@ def detail_match_merge(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_A
                        out_dir: str | None = None) -> DataFrame:
     """The next match table after applying landed documents; written and returned."""
     t = Tables(spark, base_dir)
-    classified = merge.classify_documents(_docs(spark, base_dir), t.game_matches, as_of)
+    # The merge reads the parsed documents twice (status and header values); parse them once.
+    docs = _docs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = merge.classify_documents(docs, t.game_matches, as_of)
     nxt = merge.merge_match_details(t.game_matches, classified)
     out = out_dir or new_run_dir(spark, "detail_match_merge")
-    return write_table(nxt, table_path(out, "game_matches"))
+    written = write_table(nxt, table_path(out, "game_matches"))
+    docs.unpersist()
+    return written
 
 
 def detail_seat_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,8 +122,14 @@ def scoreboard_report(spark: SparkSession, base_dir: str, flt: sel.MatchFilter |
 
 
 def match_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One nested document per stored match with its seats and event logs."""
+    """One nested document per stored match with its seats and event logs.
+
+    Six child tables read the newest documents, so those are parsed once and
+    kept (memory, then disk) for the duration of the query.
+    """
     d = _Docs(spark, base_dir)
+    d.latest = d.latest.persist(StorageLevel.MEMORY_AND_DISK)
+    d.players = det.doc_players(d.latest)
     latest = d.latest
     return reports.match_documents(
         d.t.game_matches, d.t.match_players, d.timed_item_rows(), normalize.detail_abilities(d.players),
