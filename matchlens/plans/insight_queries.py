@@ -195,3 +195,51 @@ def draft_regret(spark: SparkSession, base_dir: str, flt: sel.MatchFilter | None
     prefixes = models.draft_prefixes(normalize.detail_draft(latest), t.game_matches)
     return models.draft_regret(prefixes, _selection(t, flt))
 
+
+
+# ----------------------------------------------------- SQL statements of results
+
+PARTY_STACKS_SQL = """
+WITH p AS (
+  SELECT mp.match_id, mp.is_radiant, mp.party_id,
+         list_sort(list_distinct(list(mp.account_id) FILTER (WHERE mp.account_id IS NOT NULL AND mp.account_id <> 0))) AS stack,
+         any_value(m.radiant_win) AS radiant_win
+  FROM match_players mp JOIN game_matches m ON m.match_id = mp.match_id
+  WHERE mp.party_id IS NOT NULL
+  GROUP BY mp.match_id, mp.is_radiant, mp.party_id
+)
+SELECT stack, CAST(len(stack) AS INTEGER) AS size, count(*) AS games,
+       CAST(sum(CASE WHEN is_radiant = radiant_win THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+       sum(CASE WHEN is_radiant = radiant_win THEN 1 ELSE 0 END) / count(*) AS winrate
+FROM p WHERE len(stack) >= 2 GROUP BY stack
+"""
+
+HERO_SPLITS_SQL = """
+WITH s AS (
+  SELECT mp.account_id AS me_account_id, mp.match_id, mp.player_slot, mp.hero_id, mp.is_radiant,
+         (mp.is_radiant = m.radiant_win) AS won
+  FROM match_players mp JOIN game_matches m ON m.match_id = mp.match_id
+  WHERE mp.account_id IS NOT NULL AND mp.account_id <> 0
+), r AS (
+  SELECT me_account_id, 'own' AS relation, hero_id, won FROM s
+  UNION ALL
+  SELECT s.me_account_id, CASE WHEN o.is_radiant = s.is_radiant THEN 'ally' ELSE 'enemy' END, o.hero_id, s.won
+  FROM s JOIN match_players o ON o.match_id = s.match_id AND o.player_slot <> s.player_slot
+  WHERE o.is_radiant IS NOT NULL AND s.is_radiant IS NOT NULL
+)
+SELECT me_account_id, relation, hero_id, count(*) AS games,
+       CAST(sum(CASE WHEN won THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+       sum(CASE WHEN won THEN 1 ELSE 0 END) / count(*) AS winrate
+FROM r WHERE hero_id IS NOT NULL GROUP BY ALL
+"""
+
+# Exact distinct named opponents per named account; the sketch must stay within 5% of it.
+DISTINCT_OPPONENTS_SQL = """
+SELECT a.account_id, count(DISTINCT o.account_id) AS opponents
+FROM match_players a
+LEFT JOIN match_players o
+  ON o.match_id = a.match_id AND o.is_radiant = NOT a.is_radiant
+ AND o.account_id IS NOT NULL AND o.account_id <> 0
+WHERE a.account_id IS NOT NULL AND a.account_id <> 0
+GROUP BY a.account_id
+"""
