@@ -117,15 +117,18 @@ def session_digest(sessionized: DataFrame, idle_minutes: float, as_of: Column) -
 
     A session is closed when its latest end plus the idle time is before
     ``as_of``.  Tilt: the session lasted over six hours, or its last three
-    seats were all lost.
+    seats were all lost.  The latter reads the loss streak of the session's
+    last seat (losses counted back from it, itself included), so no list of
+    a session's seats is ever built.
     """
     idle = F.make_dt_interval(mins=F.lit(int(idle_minutes)))
-    s = sessionized
+    s = loss_streaks(sessionized)
+    trailing = F.col("streak") + F.when(F.coalesce(~F.col("won"), F.lit(False)), 1).otherwise(0)
+    s = s.withColumn("_trailing", F.when(F.coalesce(~F.col("won"), F.lit(False)), trailing).otherwise(0))
     sess = s.groupBy("me_account_id", "session_start").agg(
         F.max("end_time").alias("session_end"), F.count(F.lit(1)).alias("games"),
         F.sum(F.when(F.col("won"), 1).otherwise(0)).cast("bigint").alias("wins"),
-        F.slice(F.sort_array(F.collect_list(F.struct("start_time", "match_id", "won")), asc=False), 1, 3)
-        .alias("_last3"))
+        F.max_by("_trailing", F.struct("start_time", "match_id")).alias("_last_run"))
     closed = sess.where(F.col("session_end") + idle < as_of)
     heroes = s.groupBy("me_account_id", "session_start", "hero_id").agg(
         F.count(F.lit(1)).alias("_g"), F.sum(F.when(F.col("won"), 1).otherwise(0)).alias("_w"))
@@ -134,7 +137,7 @@ def session_digest(sessionized: DataFrame, idle_minutes: float, as_of: Column) -
         F.max_by("hero_id", F.struct(F.col("_rate"), F.col("_g"), -F.col("hero_id"))).alias("best_hero"),
         F.max_by("hero_id", F.struct(-F.col("_rate"), F.col("_g"), -F.col("hero_id"))).alias("worst_hero"))
     j = closed.join(hw, ["me_account_id", "session_start"], "left")
-    last3_lost = (F.size("_last3") == 3) & F.forall("_last3", lambda x: F.coalesce(~x["won"], F.lit(False)))
+    last3_lost = (F.col("games") >= 3) & (F.col("_last_run") >= 3)
     long = (F.unix_seconds("session_end") - F.unix_seconds("session_start")) > 6 * 3600
     return j.select("me_account_id", "session_start", "session_end", "games", "wins",
                     (F.col("wins") / F.col("games")).cast("double").alias("winrate"),

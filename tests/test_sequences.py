@@ -73,3 +73,27 @@ def test_loss_streaks_match_a_plain_walk(spark):
             run = run + 1 if won is False else 0
     got = sequences.loss_streaks(_frame(spark, rows)).select("match_id", "streak").collect()
     assert {r.match_id: r.streak for r in got} == want
+
+
+def test_digest_tilt_matches_a_plain_walk(spark):
+    rows = _rows(5)
+    idle = 30
+    want = {}
+    for me, seq in _walk(rows).items():
+        sessions, cur, latest_end = [], [], None
+        for t, mid, dur, won in seq:
+            if latest_end is not None and t > latest_end + dt.timedelta(minutes=idle):
+                sessions.append(cur)
+                cur = []
+            cur.append((t, dur, won))
+            end = t + dt.timedelta(seconds=dur)
+            latest_end = end if latest_end is None else max(latest_end, end)
+        sessions.append(cur)
+        for ses in sessions:
+            start = ses[0][0]
+            end = max(t + dt.timedelta(seconds=d) for t, d, _ in ses)
+            lost3 = len(ses) >= 3 and all(w is False for _, _, w in ses[-3:])
+            want[(me, start)] = (len(ses), lost3 or (end - start) > dt.timedelta(hours=6))
+    got = sequences.session_digest(sequences.sessionize(_frame(spark, rows), idle, inclusive_gap=False), idle,
+                                   F.lit("2100-01-01").cast("timestamp"))
+    assert {(r.me_account_id, r.session_start): (r.games, r.tilt) for r in got.collect()} == want
