@@ -29,3 +29,12 @@ def test_plan_has_no_python_or_cartesian_step(spark, sf0001, run):
     plan = run(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for step in FORBIDDEN:
         assert step not in plan, f"{run.__name__} plans a {step}"
+
+
+TOP_K = [pq.match_page, pq.hero_stats, pq.top_heroes, iq.similar_drafts]
+
+
+@pytest.mark.parametrize("run", TOP_K, ids=[f.__name__ for f in TOP_K])
+def test_per_player_top_k_is_cut_before_the_shuffle(spark, sf0001, run):
+    plan = run(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
