@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Calendar days, hours and weekdays are UTC throughout.
 UTC = "UTC"
@@ -28,8 +28,6 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -43,6 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    This cuts the lineage: what reads the table later survives the loss of any
+    executor, and the planner knows the table's size.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so a run never overwrites what it reads."""
     return os.path.join(shared_root(spark), "matchlens-runs", job, uuid.uuid4().hex)
