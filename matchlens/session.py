@@ -48,7 +48,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     executor, and the planner knows the table's size.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
