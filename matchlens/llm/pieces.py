@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts.
 
 No piece of the model reaches from one word into the white-space marker of the
-next, so a text's ids are those of its marked words in a row.  Each task keeps a
-table of the marked words it has met, segments each new one once, and puts the
+next, so a text's ids are those of its marked words in a row.  Each Python worker
+keeps a table of the marked words it has met, segments each new one once, and puts the
 ids together by position.  Models with pieces across markers are refused.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MARK = "▁"
-# Marked words a task remembers; past this it starts a new table.
-_TABLE_WORDS = 400_000
+# Marked words a Python worker remembers; past this it starts a new table.
+_TABLE_WORDS = 800_000
 # Characters of text encoded at a time.
 _BATCH_CHARS = 4_000_000
 
@@ -67,6 +68,12 @@ def batches(texts: pd.Series, chars: int = _BATCH_CHARS) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
+@cache
+def piece_encoder(model_file: str) -> PieceEncoder:
+    """The encoder of a Python worker; its table serves all tasks the worker runs."""
+    return PieceEncoder(model_file)
+
+
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts and decode them again.
 
@@ -77,7 +84,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     executor.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model_file)
+        encoder = piece_encoder(model_file)
         for frame in frames:
             for part in batches(frame["text"]):
                 ids = encoder.encode([t or "" for t in frame["text"].iloc[part]])

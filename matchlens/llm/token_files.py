@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,19 +26,27 @@ from matchlens.session import new_run_dir, written
 
 #: Bytes used by each of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-# Words a task remembers; past this it starts a new table.
-_TABLE_WORDS = 400_000
-_SPECIAL = "<|endoftext|>"
+# Words a Python worker remembers, about 200 bytes each; past this it starts a new table.
+_TABLE_WORDS = 1_400_000
 
+_BATCH_CHARS = 2_000_000
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit values; a last group of fewer than four is filled with zeros."""
-    padded = np.zeros(-(-len(values) // 4) * 4, "<u4")
-    padded[:len(values)] = values
+
+def pack(values: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of runs of unsigned 32-bit values.
+
+    ``sizes`` are the lengths of the runs; the last group of a run is filled up with zeros.
+    """
+    groups = -(-sizes // 4)
+    padded = np.zeros(4 * groups.sum(), "<u4")
+    padded[np.arange(len(values)) + np.repeat(4 * np.cumsum(groups) - 4 * groups - np.cumsum(sizes) + sizes, sizes)] = values
     extra = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.tobytes(), data.tobytes()
+    control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes()
+    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes()
+    ends = np.cumsum(groups)
+    bytes_before = np.concatenate([[0], np.cumsum(extra, dtype=np.int64)])[4 * ends] + 4 * ends
+    cuts, parts = [0, *ends.tolist()], [0, *bytes_before.tolist()]
+    return ([control[i:j] for i, j in zip(cuts, cuts[1:])], [data[i:j] for i, j in zip(parts, parts[1:])])
 
 
 def unpack(control: bytes, data: bytes) -> np.ndarray:
@@ -52,6 +61,11 @@ def unpack(control: bytes, data: bytes) -> np.ndarray:
     return values
 
 
+def id_width(vocabulary: int) -> str:
+    """Type code of the narrowest array that holds the ids between encoding and coding."""
+    return "H" if vocabulary <= 1 << 16 else "I"
+
+
 class ByteEncoder:
     """Encodes texts exactly as the tokenizer file's own ``encode`` does, special tokens taken as plain text.
 
@@ -65,30 +79,21 @@ class ByteEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(tokenizer_file, encoding="utf-8") as f:
-            source = f.read()
-        self.plain, self.cutting = Tokenizer.from_str(source), Tokenizer.from_str(source)
-        self.plain.encode_special_tokens = True
-        self.cut = self.cutting.token_to_id(_SPECIAL)
-        self.size = self.plain.get_vocab_size()
+            self.model = Tokenizer.from_str(f.read())
+        self.model.encode_special_tokens = True
+        self.width = id_width(self.model.get_vocab_size())
         self.table: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with a space before it, as one text cut at special tokens."""
-        odd = [w for w in words if "<|" in w or "|>" in w]
-        even = [w for w in words if "<|" not in w and "|>" not in w]
-        for i in range(0, len(even), 20_000):
-            part = even[i:i + 20_000]
-            ids = np.array(self.cutting.encode(_SPECIAL.join(" " + w for w in part), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == self.cut)
-            raw, bounds = ids.tobytes(), [0, *(4 * cuts + 4).tolist(), 4 * len(ids) + 4]
-            self.table.update((w, raw[a:b - 4]) for w, a, b in zip(part, bounds, bounds[1:]))
-        self.table.update((w, self.whole(" " + w)) for w in odd)
+        """Encode new words, each with the space before it."""
+        found = self.model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
+        self.table.update((w, array(self.width, e.ids).tobytes()) for w, e in zip(words, found))
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array(self.width, self.model.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Packed ids of each text."""
         words = [None if re.search(r"\s ", t) else t.split(" ") for t in texts]
         if len(self.table) > _TABLE_WORDS:
             self.table = {}
@@ -97,18 +102,31 @@ class ByteEncoder:
                 for t, w in zip(texts, words)]
 
 
+@cache
+def byte_encoder(tokenizer_file: str) -> ByteEncoder:
+    """The encoder of a Python worker; its table serves all tasks the worker runs."""
+    return ByteEncoder(tokenizer_file)
+
+
 def encode_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
-    """``id, ids`` per row: packed little-endian unsigned 32-bit ids of the whole text, with ``end_id`` after them."""
+    """Per row ``id``, ``width`` (type code of the ids) and ``ids``: those of the whole text, packed, then ``end_id``."""
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = ByteEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder = byte_encoder(tokenizer_file)
+        end = array(encoder.width, [end_id]).tobytes()
         for frame in frames:
-            for part in batches(frame["text"]):
+            for part in batches(frame["text"], _BATCH_CHARS):
                 ids = encoder.encode([t or "" for t in frame["text"].iloc[part]])
-                yield pd.DataFrame({"id": frame["id"].iloc[part].array, "ids": [i + end for i in ids]})
+                yield pd.DataFrame({"id": frame["id"].iloc[part].array, "width": encoder.width, "ids": [i + end for i in ids]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(encode, "id long, ids binary")
+    return rows.mapInPandas(encode, "id long, width string, ids binary")
+
+
+def joined_ids(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch of encoded rows in a row, and the number of ids of each."""
+    kind = np.dtype(frame["width"].iloc[0])
+    return np.frombuffer(b"".join(frame["ids"]), kind), np.array([len(i) // kind.itemsize for i in frame["ids"]], np.int64)
 
 
 def frequency_order(encoded: DataFrame) -> np.ndarray:
@@ -116,15 +134,14 @@ def frequency_order(encoded: DataFrame) -> np.ndarray:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for frame in frames:
-            for ids in frame["ids"]:
-                part = np.bincount(np.frombuffer(ids, "<u4"))
-                if len(part) > len(total):
-                    total = np.pad(total, (0, len(part) - len(total)))
-                total[:len(part)] += part
+            if len(frame):
+                part = np.bincount(joined_ids(frame)[0], minlength=len(total))
+                part[:len(total)] += total
+                total = part
         used = np.flatnonzero(total)
         yield pd.DataFrame({"token": used, "n": total[used]})
 
-    counts = encoded.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = encoded.select("width", "ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     return np.array([r["token"] for r in counts.orderBy(F.desc("n"), "token").collect()], np.int64)
 
 
@@ -147,15 +164,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, first = TaskContext.get().partitionId(), 0
         for frame in frames:
-            sizes = np.array([len(i) // 4 for i in frame["ids"]], np.int64)
-            packed = [pack(ranks[np.frombuffer(i, "<u4")]) for i in frame["ids"]]
+            if frame.empty:
+                continue
+            ids, sizes = joined_ids(frame)
+            control, data = pack(ranks[ids], sizes)
             yield pd.DataFrame({"id": frame["id"].array, "shard": shard, "first": first + np.cumsum(sizes) - sizes,
-                                "n_tokens": sizes, "control": [p[0] for p in packed], "data": [p[1] for p in packed]})
+                                "n_tokens": sizes, "control": control, "data": data})
             first += int(sizes.sum())
 
     ranged = encoded.repartitionByRange("id").sortWithinPartitions("id")
-    ranged.mapInPandas(code, "id long, shard int, first long, n_tokens long, control binary, data binary").write.parquet(
-        f"{path}/tokens")
+    ranged.mapInPandas(code, "id long, shard int, first long, n_tokens long, control binary, data binary").write.option(
+        "compression", "zstd").parquet(f"{path}/tokens")
     spark.createDataFrame(pd.DataFrame({"rank": np.arange(len(order)), "token": order}),
                           "rank long, token long").coalesce(1).write.parquet(f"{path}/ranks")
 
