@@ -127,6 +127,8 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for frame in frames:
             rows = [(i, lang, tfidf(c, idf)) for i, t, lang in zip(frame["id"], frame["text"], frame["lang"])
                     if (c := ngram_counts(t)) is not None]
+            if not rows:
+                continue
             yield pd.DataFrame({"id": [i for i, _, _ in rows], "lang": [lang for _, lang, _ in rows],
                                 "used": [u.astype("<u2").tobytes() for _, _, (u, _) in rows],
                                 "value": [v.astype("<f4").tobytes() for _, _, (_, v) in rows]})

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts.
 
 No piece of the model reaches from one word into the white-space marker of the
-next, so a text's ids are those of its marked words in a row.  Each Python worker
-keeps a table of the marked words it has met, segments each new one once, and puts the
+next, so a text's ids are those of its marked words in a row.  Each task keeps a
+table of the marked words it has met, segments each new one once, and puts the
 ids together by position.  Models with pieces across markers are refused.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MARK = "▁"
-# Marked words a Python worker remembers; past this it starts a new table.
-_TABLE_WORDS = 800_000
+# Marked words a task remembers, about 200 bytes each; past this it starts a new table.
+_TABLE_WORDS = 250_000
 # Characters of text encoded at a time.
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 2_000_000
 
 
 class PieceEncoder:
@@ -38,7 +37,9 @@ class PieceEncoder:
         if self.model.encode("a  b ") != self.model.encode(f"a{_MARK}{_MARK}b{_MARK}"):
             raise ValueError(f"{model_file} changes white space before it segments")
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
-        self.table: dict[str, bytes] = {}
+        # A marker at the end of a text stands alone.
+        self.bare = {"": np.array([self.model.piece_to_id(_MARK)], "<u4").tobytes()}
+        self.table = dict(self.bare)
 
     @staticmethod
     def marked_words(text: str) -> list[str]:
@@ -52,7 +53,7 @@ class PieceEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [self.marked_words(t) for t in texts]
         if len(self.table) > _TABLE_WORDS:
-            self.table = {}
+            self.table = dict(self.bare)
         new = list(set().union(*words).difference(self.table))
         self.table.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.model.encode(new, num_threads=1))))
         return [b"".join([self.begin, *map(self.table.__getitem__, w), self.end]) for w in words]
@@ -68,12 +69,6 @@ def batches(texts: pd.Series, chars: int = _BATCH_CHARS) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
-@cache
-def piece_encoder(model_file: str) -> PieceEncoder:
-    """The encoder of a Python worker; its table serves all tasks the worker runs."""
-    return PieceEncoder(model_file)
-
-
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts and decode them again.
 
@@ -84,7 +79,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     executor.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(model_file)
+        encoder = PieceEncoder(model_file)
         for frame in frames:
             for part in batches(frame["text"]):
                 ids = encoder.encode([t or "" for t in frame["text"].iloc[part]])
