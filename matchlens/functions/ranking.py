@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.session import written
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
                     partitions: int | None = None) -> DataFrame:
@@ -18,7 +20,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
     that small table is broadcast back.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Written once, so that counts and numbers agree on which range holds a row.
+    ranged = written(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "positions")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

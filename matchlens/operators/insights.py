@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import is_named, ratio, win_count
-from matchlens.session import ensure_checkpoint_dir
+from matchlens.functions.graph import connected_components
+from matchlens.session import written
 
 _RELATION_ROWS = "array<struct<relation:string,h:int>>"
 
@@ -313,42 +314,22 @@ def account_links(match_players: DataFrame, min_games: int = 3, max_rank_gap: in
             .where(F.col("games") >= int(min_games)).select("a", "b"))
 
 
-def linked_accounts(match_players: DataFrame, min_games: int = 3, max_rank_gap: int = 10,
-                    max_iterations: int = 100) -> DataFrame:
-    """Clusters of accounts that often queue together: connected components of the links.
+def linked_accounts(match_players: DataFrame, min_games: int = 3, max_rank_gap: int = 10) -> DataFrame:
+    """Clusters of accounts that often queue together: connected components of the links."""
+    links = written(account_links(match_players, min_games, max_rank_gap), "linked_accounts")
+    accounts = links.select(F.col("a").alias("account_id")).unionByName(links.select(F.col("b").alias("account_id"))).distinct()
+    labels = accounts.join(connected_components(links), F.col("account_id") == F.col("node"), "left").select(
+        "account_id", F.coalesce("component", "account_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("account_id", "cluster_id", "size")
 
-    Each account starts labelled with its own id and repeatedly takes the
-    smallest label among itself and its neighbours until nothing changes.
-    Labels are checkpointed every round so the plan does not grow with the
-    number of rounds.
-    """
-    ensure_checkpoint_dir(match_players.sparkSession)
-    links = account_links(match_players, min_games, max_rank_gap).checkpoint()
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = edges.select(F.col("src").alias("account_id")).distinct().withColumn("label", F.col("account_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        offered = edges.join(labels.withColumnRenamed("account_id", "src"), "src", "inner").select(
-            F.col("dst").alias("account_id"), F.col("label").alias("offer"))
-        best = offered.groupBy("account_id").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "account_id", "left").select(
-            "account_id", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "account_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label", "inner").select(
-        "account_id", F.col("label").alias("cluster_id"), F.col("size").cast("bigint").alias("size"))
-
-
-def approx_distinct_opponents(match_players: DataFrame, rsd: float = 0.01) -> DataFrame:
+
+def approx_distinct_opponents(match_players: DataFrame, precision: int = 14) -> DataFrame:
     """Per named account with a seat: an approximate count of distinct named accounts met on the other side.
 
-    HyperLogLog++ sketches merge map-side, so a heavy account is never
-    gathered in one place; an account that met nobody gets exactly 0.
+    Sketches merge map-side, so a heavy account is never gathered in one
+    place.  Small sets are counted almost exactly and in little memory; large
+    ones within about 1%.  An account that met nobody gets exactly 0.
     """
     from matchlens.operators.selection import with_roster
 
@@ -357,4 +338,4 @@ def approx_distinct_opponents(match_players: DataFrame, rsd: float = 0.01) -> Da
                                   & is_named(r["account_id"])), lambda r: r["account_id"])
     rows = seats.where(is_named("account_id")).select("account_id", F.explode_outer(others).alias("_o"))
     return rows.groupBy("account_id").agg(
-        F.approx_count_distinct("_o", rsd).cast("bigint").alias("opponents"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("_o", precision)).alias("opponents"))

@@ -262,9 +262,8 @@ def refresh_report(new: DataFrame, match_players: DataFrame, players: DataFrame)
                 .groupBy("account_id").agg(F.max("match_id").alias("max_existing")))
     rows = (tracked.join(counts, "account_id", "left").join(existing, "account_id", "left")
             .withColumn("new_matches", F.coalesce(F.col("new_matches"), F.lit(0)).cast("bigint")))
-    # The report holds one row per tracked account, so the total is a window over a small table.
-    total = F.sum("new_matches").over(Window.partitionBy(F.lit(0))).cast("bigint")
-    return rows.select("account_id", "new_matches", "max_existing", total.alias("total_new"))
+    total = new.join(tracked, "account_id", "left_semi").agg(F.count(F.lit(1)).alias("total_new"))
+    return rows.crossJoin(F.broadcast(total)).select("account_id", "new_matches", "max_existing", "total_new")
 
 
 def advance_cursors(cursors: DataFrame, summaries: DataFrame, as_of=DEFAULT_AS_OF,
@@ -322,3 +321,33 @@ def merge_outcomes(game_matches: DataFrame, answered: DataFrame, as_of=DEFAULT_A
             expr = F.col(c)
         cols.append(expr.cast(f.dataType).alias(c))
     return j.select(*cols)
+
+
+# ------------------------------------------------------------ second source
+
+_SECOND_SEAT = ("account_id", "hero_id", "kills", "deaths", "assists", "imp", "facet_id")
+_SECOND_MATCH = ("start_time", "duration", "game_mode", "lobby_type", "radiant_win")
+
+
+def merge_second_seats(match_players: DataFrame, secondary_stats: DataFrame) -> DataFrame:
+    """Next seats: values and whole seats the first source lacks come from the second; stored values stay.
+
+    The anonymous account 0 is a stored value.  A new seat's side follows from its slot.
+    """
+    second = secondary_stats.where(F.col("match_id").isNotNull() & F.col("player_slot").isNotNull()).groupBy(
+        "match_id", "player_slot").agg(*[F.min(c).alias(f"_{c}") for c in _SECOND_SEAT])
+    joined = match_players.withColumn("_known", F.lit(True)).join(second, ["match_id", "player_slot"], "full_outer")
+    filled = {c: F.coalesce(F.col(c), F.col(f"_{c}")) for c in _SECOND_SEAT}
+    filled["is_radiant"] = F.when(F.col("_known"), F.col("is_radiant")).otherwise(F.col("player_slot") < 128)
+    return joined.select(*[filled.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in match_players.schema])
+
+
+def merge_second_matches(game_matches: DataFrame, secondary_stats: DataFrame, source: str = "stratz") -> DataFrame:
+    """Next matches: missing values and matches come from the second source, the most common value of its seats."""
+    second = secondary_stats.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(
+        *[F.mode(c, True).alias(f"_{c}") for c in _SECOND_MATCH])
+    joined = game_matches.withColumn("_known", F.lit(True)).join(second, "match_id", "full_outer")
+    filled = {c: F.coalesce(F.col(c), F.col(f"_{c}")) for c in _SECOND_MATCH}
+    for column, value in (("source", source), ("parse_status", "unparsed")):
+        filled[column] = F.when(F.col("_known"), F.col(column)).otherwise(F.lit(value))
+    return joined.select(*[filled.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in game_matches.schema])

@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.session import written
+
 SHARE_FEATURES = ["gpm", "xpm", "hero_damage", "tower_damage"]
 
 
@@ -48,7 +50,7 @@ def impact_scores(features: DataFrame, l2: float = 0.0005) -> DataFrame:
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(features)
     lr = LogisticRegression(regParam=2 * l2, elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=500, tol=1e-12)
-    model = lr.fit(data)
+    model = _converged(lr.fit(data))
     w = [float(x) for x in model.coefficients.toArray()]
     # Four feature means: a one-row aggregate, used like the fitted weights as constants.
     mean_row = features.agg(*[F.avg(c).alias(c) for c in cols]).first()
@@ -78,19 +80,28 @@ def draft_prefixes(draft_rows: DataFrame, game_matches: DataFrame) -> DataFrame:
         F.when(F.col("step") > 0, F.element_at("_p", F.greatest(F.col("step"), F.lit(1)))).alias("pick"))
 
 
-def draft_regret(prefixes: DataFrame, selection: DataFrame, vocab_size: int = 1 << 12) -> DataFrame:
+def _converged(model):
+    """The fitted model, or an error if the optimiser stopped at its limit of steps."""
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise RuntimeError(f"the win model did not converge in {model.getMaxIter()} steps")
+    return model
+
+
+def draft_regret(prefixes: DataFrame, selection: DataFrame) -> DataFrame:
     """For each lost match of a player: the pick of the player's side that lowered their win chance most.
 
     A logistic model of the Radiant win on side-tagged hero tokens is fitted
-    on complete drafts (known winners only) and applied to every prefix; the
-    change a pick makes is the model's win probability for the picking side
-    after the pick minus before it.
+    on every prefix of the drafts with a known winner, each match weighing the
+    same, and applied to every prefix; the change a pick makes is the model's
+    win probability for the picking side after the pick minus before it.
     """
-    full = prefixes.withColumn("_last", F.max("step").over(Window.partitionBy("match_id")))
-    train = full.where((F.col("step") == F.col("_last")) & F.col("radiant_win").isNotNull())
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=1.0).fit(train)
+    prefixes = written(prefixes, "draft_prefixes")
+    train = prefixes.where(F.col("radiant_win").isNotNull()).withColumn(
+        "weight", 1 / F.count(F.lit(1)).over(Window.partitionBy("match_id")))
+    heroes = train.select(F.explode("tokens")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(heroes, 1), minDF=1.0).fit(train)
     data = cv.transform(train).withColumn("label", F.col("radiant_win").cast("double"))
-    model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100).fit(data)
+    model = _converged(LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=1000, weightCol="weight").fit(data))
     scored = model.transform(cv.transform(prefixes)).select(
         "match_id", "step", "pick", vector_to_array("probability")[1].alias("p_radiant"))
     w = Window.partitionBy("match_id").orderBy("step")

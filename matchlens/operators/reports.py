@@ -195,7 +195,8 @@ def scoreboard_report(seats: DataFrame, game_matches: DataFrame, heroes: DataFra
         labels.rank_label(F.col("avg_rank_tier")).alias("match_rank"),
         labels.lookup(F.col("game_mode"), labels.GAME_MODE_NAMES).alias("mode"),
         labels.lookup(F.col("lobby_type"), labels.LOBBY_TYPE_NAMES).alias("lobby"),
-        F.initcap(F.regexp_replace(F.col("analysis_outcome"), "_", " ")).alias("outcome_label"),
+        F.coalesce(labels.lookup(F.col("analysis_outcome"), labels.OUTCOME_NAMES),
+                   F.initcap(F.regexp_replace(F.col("analysis_outcome"), "_", " "))).alias("outcome_label"),
         labels.duration_clock(F.col("duration")).alias("clock"),
         F.date_format("start_time", "MMM d, yyyy HH:mm").alias("played_at"),
         labels.short_number(F.col("net_worth")).alias("net_worth_label"),

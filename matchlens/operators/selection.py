@@ -186,6 +186,25 @@ def roster_predicate(f: MatchFilter, roster: str = "roster") -> Column:
     return F.coalesce(p, F.lit(False))
 
 
+def _with_presence(mine: DataFrame, match_players: DataFrame, ids: Sequence[int], column: str, same_side: bool) -> DataFrame:
+    """Keep my seats whose match has the listed accounts (all of them) or heroes (any) on one side.
+
+    Only seats with a listed id are read.  Accounts must number exactly the
+    list's length without me, so a repeated id or my own keeps nothing.  My own
+    seat never counts for a hero; anonymous seats do.
+    """
+    found = F.collect_set("account_id" if column == "account_id" else "player_slot")
+    side = F.col("is_radiant") if same_side else ~F.col("is_radiant")
+    listed = match_players.where(F.col(column).isin([int(i) for i in ids])).groupBy(
+        F.col("match_id").alias("_match"), side.alias("_side")).agg(found.alias("_found"))
+    if column == "account_id":
+        present = F.size(F.array_remove("_found", F.col("account_id"))) == len(ids)
+    else:
+        present = F.size(F.array_remove("_found", F.col("player_slot"))) > 0
+    joined = mine.join(listed, (F.col("match_id") == F.col("_match")) & (F.col("is_radiant") == F.col("_side")))
+    return joined.where(present).drop("_match", "_side", "_found")
+
+
 ROSTER_FIELDS = ("player_slot", "account_id", "hero_id", "is_radiant")
 
 
@@ -200,27 +219,24 @@ def select_matches(match_players: DataFrame, game_matches: DataFrame, f: MatchFi
                    roster_fields: Sequence[str] = ROSTER_FIELDS) -> DataFrame:
     """The selected seats with their match: ``me_account_id``, 14 match columns, 25 seat columns, ``won``.
 
-    Orphan seats (no match row) drop out.  ``keep_roster`` also returns the
-    ``roster`` array of all seats of the match (``roster_fields`` of each).  Seat and match predicates reach the
-    Parquet scans; roster conditions need all seats of a match, so for them
-    the seats of the candidate matches are gathered before my seat is picked.
+    Orphan seats (no match row) drop out.  Predicates on my seat, on the match
+    and on the listed accounts and heroes reach the Parquet scans.
+    ``keep_roster`` also returns the ``roster`` array of all seats of the match
+    (``roster_fields`` of each).
     """
     f = f or MatchFilter()
     matches = game_matches.where(match_predicate(f)).select(*MATCH_COLUMNS)
     seat_cols = list(dict.fromkeys([*SEAT_COLUMNS, *extra_seat_columns]))
-    seats = match_players.select("match_id", *seat_cols)
-    if not (f.needs_roster or keep_roster):
-        picked = seats.where(seat_predicate(f)).join(matches, "match_id", "inner")
-    else:
-        candidates = seats
-        if f.accounts is not None:
-            # Only the matches of the pinned accounts need a roster.
-            pinned = seats.where(F.col("account_id").isin(list(f.accounts))).select("match_id")
-            candidates = seats.join(pinned.distinct(), "match_id", "left_semi")
-        joined = candidates.join(matches, "match_id", "inner")
-        picked = with_roster(joined, fields=roster_fields).where(seat_predicate(f) & roster_predicate(f))
-        if not keep_roster:
-            picked = picked.drop("roster")
+    picked = match_players.select("match_id", *seat_cols).where(seat_predicate(f))
+    for ids, column, same_side in ((f.with_accounts, "account_id", True), (f.against_accounts, "account_id", False),
+                                   (f.with_hero_ids, "hero_id", True), (f.against_hero_ids, "hero_id", False)):
+        if ids:
+            picked = _with_presence(picked, match_players, ids, column, same_side)
+    picked = picked.join(matches, "match_id")
+    if keep_roster:
+        rosters = match_players.groupBy("match_id").agg(
+            F.collect_list(F.struct(*[F.col(c) for c in roster_fields])).alias("roster"))
+        picked = picked.join(rosters, "match_id")
     out = picked.withColumn("won", won()).withColumn("me_account_id", F.col("account_id"))
     if f.result == "win":
         out = out.where(F.col("won"))

@@ -166,7 +166,7 @@ def activity_calendar(selection: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     back = F.date_sub(today, 133)
     start = F.date_sub(back, F.dayofweek(back) - 1)
     daily = daily_activity(selection, as_of, GRID_DAYS)
-    players = daily.select("me_account_id").distinct()
+    players = selection.select("me_account_id").distinct()
     grid = players.select(
         "me_account_id",
         F.explode(F.sequence(start, F.date_add(start, GRID_DAYS - 1))).alias("day"))

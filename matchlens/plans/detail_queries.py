@@ -19,7 +19,7 @@ from matchlens.operators import merge, normalize
 from matchlens.session import new_run_dir, use_utc
 from matchlens.sources import constants as const
 from matchlens.sources import details as det
-from matchlens.sources.tables import Tables, align, table_path, write_table
+from matchlens.sources.tables import Tables, align, read_if_exists, table_path, write_table
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,23 +149,13 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     latest = det.latest_parsed(docs)
     replaced = latest.select("match_id")
     for name, build in CHILD_TABLES.items():
-        current = _existing(spark, base_dir, name)
+        current = read_if_exists(spark, table_path(base_dir, name), schemas.STORED_TABLES[name])
         nxt = merge.replace_children(current, align(build(latest), schemas.STORED_TABLES[name]), replaced)
         write_table(nxt, table_path(out, name))
     report = merge.load_report(classified, docs)
     return write_table(report, table_path(out, "enrich_report"))
 
 
-def _existing(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    path = table_path(base_dir, name)
-    if os.path.exists(path) or not path.startswith("/"):
-        try:
-            return Tables(spark, base_dir).__getattr__(name)
-        except Exception:
-            return None
-    return None
-
-
 # --------------------------------------------------------------- constants
 
 def hero_catalog(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -166,18 +166,22 @@ def approx_distinct_opponents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_archive(spark: SparkSession, base_dir: str, months: Sequence[str] | None = None,
                     out_dir: str | None = None) -> DataFrame:
-    """Write the match history partitioned by UTC month; rewriting some months replaces only those.
+    """Write the match history partitioned by UTC month; returns the whole archive as stored.
 
-    Returns the whole archive as stored after the write.
+    Without ``months`` the archive is replaced.  With ``months`` ('yyyy-MM', or
+    None for matches without a start) only those are, also where one has no
+    rows any more.
     """
     t = _tables(spark, base_dir)
     path = table_path(out_dir or new_run_dir(spark, "monthly_archive"), "match_archive")
     rows = t.game_matches.withColumn("month", F.date_format("start_time", "yyyy-MM"))
-    if months is not None:
-        rows = rows.where(F.col("month").isin(list(months)))
-    (rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
-    return spark.read.parquet(path).select(*t.game_matches.columns, "month")
+    if months is None:
+        # Rebalancing gives a month as many files as its size needs.
+        rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+    for month in months or ():
+        folder = f"{path}/month={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+        rows.where(F.col("month").eqNullSafe(F.lit(month))).drop("month").write.mode("overwrite").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 # ------------------------------------------------------------------ models

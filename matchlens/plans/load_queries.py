@@ -2,8 +2,8 @@
 
 Merges return the next version of a stored table; the runners write it to a
 fresh folder under the session's shared root (or ``out_dir``) and return the
-written table.  A job given the same ``out_dir`` again after a stop skips the
-tables it already finished, so it resumes instead of starting over.
+written table.  A job given the same ``out_dir`` and input again
+after a stop skips the tables it already finished.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.operators import merge
+from matchlens.operators import audit, merge
 from matchlens.session import new_run_dir, use_utc
+from matchlens.sources import constants as const
 from matchlens.sources import outcomes as oc
 from matchlens.sources import summaries as sm
-from matchlens.sources.tables import Tables, table_path, write_table
+from matchlens.sources.tables import Tables, read_if_exists, table_path, write_table
 
 
 def _summaries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,11 +26,26 @@ def _summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return sm.accepted_summaries(Tables(spark, base_dir).summary_pages)
 
 
-def _write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` unless an earlier run into the same folder already finished it."""
-    if os.path.exists(os.path.join(path, "_SUCCESS")):
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-    return write_table(df, path)
+class _Run:
+    """Tables of one job in one folder, each written once for the same input.
+
+    Beside each finished table stands a checksum of the input it covers.  A run
+    into the same folder over the same input goes on at the first unfinished
+    table; over other input it writes every table anew.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, inputs: list[DataFrame], parameters: object = None):
+        sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in inputs]
+        self.spark, self.out_dir, self.covers = spark, out_dir, repr(([tuple(s) for s in sums], str(parameters)))
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path, mark = table_path(self.out_dir, name), os.path.join(self.out_dir, "_covered", name)
+        done = read_if_exists(self.spark, mark, "covers string")
+        if done is not None and [r["covers"] for r in done.collect()] == [self.covers]:
+            return self.spark.read.schema(df.schema).parquet(path)
+        written = write_table(df, path)
+        self.spark.range(1).select(F.lit(self.covers).alias("covers")).write.mode("overwrite").parquet(mark)
+        return written
 
 
 # ------------------------------------------------------------ match lists
@@ -97,12 +114,13 @@ def seed_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     table it had not finished.
     """
     t = Tables(spark, base_dir)
-    out = out_dir or new_run_dir(spark, "seed_job")
-    summaries = _write_once(_summaries(spark, base_dir), os.path.join(out, "_accepted_summaries.parquet"))
-    _write_once(merge.mark_tracked(t.players, t.summary_pages, as_of), table_path(out, "players"))
-    _write_once(merge.load_summary_matches(t.game_matches, summaries), table_path(out, "game_matches"))
-    seats = _write_once(merge.load_summary_seats(t.match_players, summaries), table_path(out, "match_players"))
-    _write_once(merge.advance_cursors(t.ingest_cursors, summaries, as_of), table_path(out, "ingest_cursors"))
+    run = _Run(spark, out_dir or new_run_dir(spark, "seed_job"),
+               [t.summary_pages, t.game_matches, t.match_players, t.players, t.ingest_cursors], as_of)
+    summaries = run.write(_summaries(spark, base_dir), "_accepted_summaries")
+    run.write(merge.mark_tracked(t.players, t.summary_pages, as_of), "players")
+    run.write(merge.load_summary_matches(t.game_matches, summaries), "game_matches")
+    seats = run.write(merge.load_summary_seats(t.match_players, summaries), "match_players")
+    run.write(merge.advance_cursors(t.ingest_cursors, summaries, as_of), "ingest_cursors")
     return seats
 
 
@@ -114,13 +132,14 @@ def refresh_job(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     Cursors are not moved.
     """
     t = Tables(spark, base_dir)
-    out = out_dir or new_run_dir(spark, "refresh_job")
-    summaries = _write_once(_summaries(spark, base_dir), os.path.join(out, "_accepted_summaries.parquet"))
+    run = _Run(spark, out_dir or new_run_dir(spark, "refresh_job"),
+               [t.summary_pages, t.game_matches, t.match_players, t.players])
+    summaries = run.write(_summaries(spark, base_dir), "_accepted_summaries")
     new = merge.new_match_summaries(summaries, t.match_players)
-    report = _write_once(merge.refresh_report(new, t.match_players, t.players), table_path(out, "refresh_report"))
+    report = run.write(merge.refresh_report(new, t.match_players, t.players), "refresh_report")
     fresh = summaries.join(new.select("account_id", "match_id"), ["account_id", "match_id"], "left_semi")
-    _write_once(merge.load_summary_matches(t.game_matches, fresh), table_path(out, "game_matches"))
-    _write_once(merge.load_summary_seats(t.match_players, fresh), table_path(out, "match_players"))
+    run.write(merge.load_summary_matches(t.game_matches, fresh), "game_matches")
+    run.write(merge.load_summary_seats(t.match_players, fresh), "match_players")
     return report
 
 
@@ -167,7 +186,24 @@ def outcome_backfill_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT
                          out_dir: str | None = None) -> DataFrame:
     """Apply landed outcome answers to stored matches and return the counts."""
     t = Tables(spark, base_dir)
-    out = out_dir or new_run_dir(spark, "outcome_backfill_job")
+    run = _Run(spark, out_dir or new_run_dir(spark, "outcome_backfill_job"), [t.outcome_tags, t.game_matches], as_of)
     answers = _answers(spark, base_dir)
-    _write_once(merge.merge_outcomes(t.game_matches, answers, as_of), table_path(out, "game_matches"))
-    return _write_once(oc.tag_report(answers), table_path(out, "outcome_tag_report"))
+    run.write(merge.merge_outcomes(t.game_matches, answers, as_of), "game_matches")
+    return run.write(oc.tag_report(answers), "outcome_tag_report")
+
+
+# ----------------------------------------------------------- second source
+
+def secondary_source_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill seats and matches from the second statistics source; write both next tables and return the seats."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    out = out_dir or new_run_dir(spark, "secondary_source_merge")
+    write_table(merge.merge_second_matches(t.game_matches, t.secondary_stats), table_path(out, "game_matches"))
+    return write_table(merge.merge_second_seats(t.match_players, t.secondary_stats), table_path(out, "match_players"))
+
+
+def store_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored seat or match that would make later statistics wrong, with the rule it breaks."""
+    t = Tables(spark, base_dir)
+    return audit.store_audit(t.game_matches, t.match_players, const.hero_catalog(t.game_constants))

@@ -86,6 +86,11 @@ DETAIL_DOCS = _struct(("fetched_at", TS), ("match_id", L), ("parse_accepted", B)
 OUTCOME_TAGS = _struct(("fetched_at", TS), ("requested", T.ArrayType(L)), ("payload", S))
 GAME_CONSTANTS = _struct(("fetched_at", TS), ("kind", S), ("payload", S))
 
+SECONDARY_STATS = _struct(
+    ("match_id", L), ("player_slot", I), ("account_id", L), ("hero_id", I), ("kills", I), ("deaths", I), ("assists", I),
+    ("imp", T.FloatType()), ("facet_id", I), ("start_time", TS), ("duration", I), ("game_mode", I), ("lobby_type", I),
+    ("radiant_win", B))
+
 STORED_TABLES = {
     "game_matches": GAME_MATCHES,
     "match_players": MATCH_PLAYERS,
@@ -96,6 +101,7 @@ STORED_TABLES = {
     "detail_docs": DETAIL_DOCS,
     "outcome_tags": OUTCOME_TAGS,
     "game_constants": GAME_CONSTANTS,
+    "secondary_stats": SECONDARY_STATS,
     "match_player_items": MATCH_PLAYER_ITEMS,
     "match_player_abilities": MATCH_PLAYER_ABILITIES,
     "match_draft": MATCH_DRAFT,

@@ -31,16 +31,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: reuse the configured folder, or set one under the shared root."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(shared_root(spark), "checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 

@@ -60,7 +60,9 @@ def parse_documents(landed: DataFrame) -> DataFrame:
 def with_verdict(parsed: DataFrame) -> DataFrame:
     d = F.col("doc")
     players, picks = d["players"], d["picks_bans"]
-    is_object = F.col("payload").rlike(r"^\s*\{") & d[CORRUPT].isNull()
+    # Stray text after the object breaks the array around it; a mistyped value does not, and reads as NULL.
+    is_object = F.col("payload").rlike(r"^\s*\{") & (
+        F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1)
     null_key = (F.coalesce(F.exists(players, lambda p: p["player_slot"].isNull()), F.lit(False))
                 | F.coalesce(F.exists(picks, lambda p: p["order"].isNull()), F.lit(False)))
     dup_key = (F.coalesce(F.size(F.array_distinct(F.transform(players, lambda p: p["player_slot"])))

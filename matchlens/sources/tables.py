@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import schemas
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Scan the table at ``path`` on any file system Spark reads, or None if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazy access to the tables of one base folder: ``Tables(spark, d).game_matches``."""
 

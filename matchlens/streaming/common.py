@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 
 def stream_path(table_path: str) -> str:
-    """A streaming source path for a table stored as one file or as a folder of files."""
-    return table_path.rstrip("/") + "*"
+    """A pattern that only this table matches; streams take a lone file by pattern only."""
+    path = table_path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def log_path(out_dir: str, name: str) -> str:

@@ -19,7 +19,7 @@ from matchlens.operators import merge
 from matchlens.plans.detail_queries import CHILD_TABLES
 from matchlens.session import new_run_dir, use_utc
 from matchlens.sources import details as det
-from matchlens.sources.tables import Tables, align, table_path
+from matchlens.sources.tables import Tables, align, read_if_exists, table_path
 from matchlens.streaming.common import append_batch, read_log, run_available
 
 LOG = "detail_docs"
@@ -56,7 +56,5 @@ def incremental_detail_load(spark: SparkSession, base_dir: str, out_dir: str | N
         rebuild(batch.sparkSession, base_dir, out, as_of)
 
     run_available(spark, table_path(base_dir, LOG), schemas.DETAIL_DOCS, ckpt, on_batch, max_files_per_trigger)
-    path = table_path(out, "game_matches")
-    if not os.path.exists(path) and not path.startswith(("s3", "gs", "abfs", "hdfs")):
-        return Tables(spark, base_dir).game_matches
-    return spark.read.schema(schemas.GAME_MATCHES).parquet(path)
+    loaded = read_if_exists(spark, table_path(out, "game_matches"), schemas.GAME_MATCHES)
+    return Tables(spark, base_dir).game_matches if loaded is None else loaded

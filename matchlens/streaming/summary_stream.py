@@ -17,7 +17,7 @@ from matchlens import schemas
 from matchlens.operators import merge
 from matchlens.session import new_run_dir, use_utc
 from matchlens.sources import summaries as sm
-from matchlens.sources.tables import Tables, table_path
+from matchlens.sources.tables import Tables, read_if_exists, table_path
 from matchlens.streaming.common import append_batch, read_log, run_available
 
 LOG = "summary_pages"
@@ -55,7 +55,5 @@ def incremental_summary_load(spark: SparkSession, base_dir: str, out_dir: str |
         rebuild(batch.sparkSession, base_dir, out, as_of)
 
     run_available(spark, table_path(base_dir, LOG), schemas.SUMMARY_PAGES, ckpt, on_batch, max_files_per_trigger)
-    path = table_path(out, "match_players")
-    if not os.path.exists(path) and not path.startswith(("s3", "gs", "abfs", "hdfs")):
-        return Tables(spark, base_dir).match_players
-    return spark.read.schema(schemas.MATCH_PLAYERS).parquet(path)
+    loaded = read_if_exists(spark, table_path(out, "match_players"), schemas.MATCH_PLAYERS)
+    return Tables(spark, base_dir).match_players if loaded is None else loaded
