@@ -6,6 +6,8 @@ models are trained distributed by MLlib and applied with ``transform``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -117,3 +119,37 @@ def draft_regret(prefixes: DataFrame, selection: DataFrame) -> DataFrame:
         F.min_by(F.struct("hero_id", "order_idx", "delta"), F.struct("delta", "order_idx")).alias("_w")
     ).select("me_account_id", "match_id", F.col("_w.hero_id").alias("regret_hero_id"),
              F.col("_w.order_idx").alias("order_idx"), F.col("_w.delta").alias("win_prob_change"))
+
+
+_FOLDS = 4
+
+
+def win_probability_curves(series: DataFrame, results: DataFrame) -> DataFrame:
+    """Radiant's win chance for every match and minute, from the minute and the leads at it.
+
+    ``series`` has ``match_id, minute, gold_lead, xp_lead``; ``results`` the
+    known ``radiant_win`` per match.  Matches are dealt into folds, and each
+    fold is judged by a logistic model trained on the others.  Where those hold
+    no match won or none lost, the share of all minutes Radiant won, kept off 0
+    and 1, stands for every minute.
+    """
+    share = lambda c: F.col(c) / (500.0 * (F.col("minute") + 5))
+    data = series.select("match_id", "minute", (F.col("gold_lead") / 5000.0).alias("gold"), share("gold_lead").alias("gold_pace"),
+                         (F.col("xp_lead") / 5000.0).alias("xp"), share("xp_lead").alias("xp_pace"))
+    data = VectorAssembler(inputCols=["gold", "gold_pace", "xp", "xp_pace"], outputCol="features").transform(data)
+    data = written(data.join(results.select("match_id", F.col("radiant_win").cast("double").alias("label")), "match_id", "left")
+                   .select("match_id", "minute", "label", "features", F.pmod(F.xxhash64("match_id"), F.lit(_FOLDS)).alias("fold")),
+                   "win_curves")
+    judged = []
+    for fold in range(_FOLDS):
+        train = data.where((F.col("fold") != fold) & F.col("label").isNotNull())
+        own = data.where(F.col("fold") == fold)
+        n, won = train.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+        if 0 < won < n:
+            model = _converged(LogisticRegression(regParam=0.001, maxIter=500).fit(train))
+            own = model.transform(own).withColumn("chance", vector_to_array("probability")[1])
+        else:
+            own = own.withColumn("chance", F.lit((won + 1) / (n + 2)))
+        judged.append(own.select("match_id", "minute", F.round(F.least(F.greatest("chance", F.lit(1e-6)), F.lit(1 - 1e-6)), 6)
+                                 .alias("radiant_win_prob")))
+    return reduce(DataFrame.unionByName, judged)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlens import schemas
 from matchlens.operators import merge, normalize
-from matchlens.session import new_run_dir, use_utc
+from matchlens.session import new_run_dir, use_utc, written
 from matchlens.sources import constants as const
 from matchlens.sources import details as det
 from matchlens.sources.tables import Tables, align, read_if_exists, table_path, write_table
@@ -49,9 +49,9 @@ def detail_match_merge(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_A
     classified = merge.classify_documents(docs, t.game_matches, as_of)
     nxt = merge.merge_match_details(t.game_matches, classified)
     out = out_dir or new_run_dir(spark, "detail_match_merge")
-    written = write_table(nxt, table_path(out, "game_matches"))
+    merged = write_table(nxt, table_path(out, "game_matches"))
     docs.unpersist()
-    return written
+    return merged
 
 
 def detail_seat_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +124,9 @@ WHERE parse_status IS NULL OR parse_status NOT IN ('parsed', 'unparseable')
 def enrich_report(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF) -> DataFrame:
     """Counts of the outcomes a detail load of the landed documents has."""
     t = Tables(spark, base_dir)
-    docs = _docs(spark, base_dir)
+    docs = written(_docs(spark, base_dir).select(
+        "match_id", "fetched_at", "_digest", "parse_accepted", F.when(F.col("payload").isNotNull(), "").alias("payload"),
+        "parsed", "accepted", F.struct("doc.start_time").alias("doc")), "documents")
     return merge.load_report(merge.classify_documents(docs, t.game_matches, as_of), docs)
 
 
@@ -189,13 +191,13 @@ def constants_load_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Replace the hero, item and ability tables from landed constants; return their sizes."""
     t = Tables(spark, base_dir)
     out = out_dir or new_run_dir(spark, "constants_load_job")
-    written = {
+    tables = {
         "heroes": write_table(const.hero_catalog(t.game_constants), table_path(out, "heroes")),
         "items": write_table(const.item_catalog(t.game_constants), table_path(out, "items")),
         "abilities": write_table(const.ability_catalog(t.game_constants), table_path(out, "abilities")),
     }
     z = F.lit(0).cast("bigint")
-    parts = [df.select(*[(F.lit(1).cast("bigint") if k == name else z).alias(k) for k in written])
-             for name, df in written.items()]
+    parts = [df.select(*[(F.lit(1).cast("bigint") if k == name else z).alias(k) for k in tables])
+             for name, df in tables.items()]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return u.agg(*[F.coalesce(F.sum(k), z).alias(k) for k in written])
+    return u.agg(*[F.coalesce(F.sum(k), z).alias(k) for k in tables])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import insights, models, normalize, reports, sequences
 from matchlens.operators import selection as sel
-from matchlens.session import new_run_dir, use_utc
+from matchlens.session import new_run_dir, use_utc, written
 from matchlens.sources import constants as const
 from matchlens.sources import details as det
 from matchlens.sources.tables import Tables, table_path
@@ -192,6 +192,17 @@ def impact_scores(spark: SparkSession, base_dir: str, l2: float = 0.0005) -> Dat
     return models.impact_scores(models.impact_features(t.match_players, t.game_matches), l2)
 
 
+def win_probability_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radiant's win chance in every minute of every parsed match, from the leads up to it."""
+    t = _tables(spark, base_dir)
+    latest = det.latest_parsed(det.landed_documents(t.detail_docs))
+    leads = F.transform("doc.players", lambda p: F.struct(p["player_slot"].alias("player_slot"), p["gold_t"].alias("gold_t"),
+                                                          p["xp_t"].alias("xp_t")))
+    docs = written(latest.select("match_id", F.struct("doc.radiant_win", leads.alias("players")).alias("doc")), "leads")
+    return models.win_probability_curves(insights.advantage_series(det.doc_players(docs)),
+                                         docs.select("match_id", "doc.radiant_win"))
+
+
 def draft_regret(spark: SparkSession, base_dir: str, flt: sel.MatchFilter | None = None) -> DataFrame:
     """For each lost match of a player, the pick of their side that lowered the win chance most."""
     t = _tables(spark, base_dir)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import normalize, reports
 from matchlens.operators import selection as sel
-from matchlens.session import use_utc
+from matchlens.session import use_utc, written
 from matchlens.sources import constants as const
 from matchlens.sources import details as det
 from matchlens.sources.tables import Tables
 
 DEFAULT_CHAT_PATTERN = "gg"
 
+# What inventories, skills and purchases need of a document's players.
+_BUILD_FIELDS = ("player_slot", "hero_id", "account_id", "ability_upgrades", "ability_upgrades_arr", "purchase_log",
+                 "item_neutral", *(f"item_{i}" for i in range(6)), *(f"backpack_{i}" for i in range(3)))
+_EVENT_FIELDS = ("picks_bans", "objectives", "chat", "teamfights")
+
 
 class _Docs:
     """The newest parsed document of each match and the views built on it, for one folder."""
@@ -25,6 +29,14 @@ class _Docs:
         self.latest = det.latest_parsed(det.landed_documents(self.t.detail_docs))
         self.players = det.doc_players(self.latest)
 
+    def write_builds(self, events: tuple[str, ...] = ()) -> _Docs:
+        """Parse the documents once, and let all that follows read the few fields kept of them."""
+        players = F.transform("doc.players", lambda p: F.struct(*[p[f].alias(f) for f in _BUILD_FIELDS]))
+        self.latest = written(self.latest.select("match_id", F.struct(
+            players.alias("players"), *[F.col(f"doc.{e}").alias(e) for e in events]).alias("doc")), "builds")
+        self.players = det.doc_players(self.latest)
+        return self
+
     @property
     def heroes(self) -> DataFrame:
         return const.hero_catalog(self.t.game_constants)
@@ -42,18 +54,18 @@ class _Docs:
 
 def inventory_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seat's final inventory as 6 active, 3 backpack and 1 neutral slot."""
-    d = _Docs(spark, base_dir)
+    d = _Docs(spark, base_dir).write_builds()
     return reports.inventory_layout(d.players, d.item_rows(), d.items)
 
 
 def purchase_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final-inventory rows with the first purchase time of each item."""
-    return _Docs(spark, base_dir).timed_item_rows()
+    return _Docs(spark, base_dir).write_builds().timed_item_rows()
 
 
 def player_builds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per seat: skill order and timed purchases; per match whether any build data exists."""
-    d = _Docs(spark, base_dir)
+    d = _Docs(spark, base_dir).write_builds()
     return reports.player_builds(normalize.detail_abilities(d.players), d.timed_item_rows())
 
 
@@ -124,21 +136,12 @@ def scoreboard_report(spark: SparkSession, base_dir: str, flt: sel.MatchFilter |
 def match_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One nested document per stored match with its seats and event logs.
 
-    Six child tables read the newest documents, so those are parsed once and
-    kept (memory, then disk) for the duration of the query.
+    Six child tables read the newest documents, so those are parsed once.
     """
-    d = _Docs(spark, base_dir)
-    d.latest = d.latest.persist(StorageLevel.MEMORY_AND_DISK)
-    d.players = det.doc_players(d.latest)
+    d = _Docs(spark, base_dir).write_builds(_EVENT_FIELDS)
     latest = d.latest
     return reports.match_documents(
         d.t.game_matches, d.t.match_players, d.timed_item_rows(), normalize.detail_abilities(d.players),
         normalize.detail_draft(latest), normalize.detail_objectives(latest), normalize.detail_chat(latest),
         normalize.detail_teamfights(latest))
 
-
-def team_kill_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kills of each document player, for checks of the scoreboard's kill breakdown."""
-    d = _Docs(spark, base_dir)
-    return d.players.select("match_id", F.col("p.player_slot").alias("player_slot"),
-                            F.size("p.kills_log").alias("kills_logged"))

@@ -1,15 +1,16 @@
 """Session digests written as seats arrive.
 
-Seats are read as a stream; each trigger adds them to the landed log and
-rewrites the digest of every closed session of the players the trigger
-touched (a late seat can merge or split a player's sessions, so that
-player's digests are rebuilt).  Digests of other players stay as written.
-The digest table equals the batch computation over all seats taken so far.
+Seats and matches are read as streams; each trigger adds new seats to the
+landed log and rewrites the sessions of the players it touched (a late seat or
+match can merge or split a player's sessions).  Sessions of other players stay
+as written.  Open sessions are stored too, and whether one is closed is decided
+on reading, so those that close by time alone appear.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from matchlens import schemas
 from matchlens.operators import selection as sel
 from matchlens.operators import sequences
-from matchlens.session import new_run_dir, use_utc
+from matchlens.session import new_run_dir, use_utc, written
 from matchlens.sources.tables import Tables, table_path
 from matchlens.streaming.common import append_batch, read_log, run_available
 
 LOG = "match_players"
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
+END_OF_TIME = "9999-12-01 00:00:00"
 
 
 def digests_of(match_players: DataFrame, game_matches: DataFrame, flt: sel.MatchFilter | None = None,
@@ -36,36 +38,39 @@ def digests_of(match_players: DataFrame, game_matches: DataFrame, flt: sel.Match
 def session_digests(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                     checkpoint: str | None = None, idle_minutes: float = 30, as_of=DEFAULT_AS_OF,
                     flt: sel.MatchFilter | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the stored seats, keep the digest table of closed play sessions current and return it."""
+    """Stream the stored seats and matches, keep all sessions current and return the digests of the closed ones."""
     use_utc(spark)
     out = out_dir or new_run_dir(spark, "session_digests")
     ckpt = checkpoint or os.path.join(out, "_checkpoint")
-    digest_root = os.path.join(out, "session_digests")
-    matches = Tables(spark, base_dir).game_matches
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def rewrite(touched: DataFrame) -> None:
+        """Write all sessions of some players under a newer version; a replay writes the same again."""
+        session = touched.sparkSession
+        players = written(touched.where(F.col("account_id").isNotNull()).select("account_id").distinct(), "touched")
+        seats = read_log(session, out, LOG, schemas.MATCH_PLAYERS).join(players, "account_id", "left_semi")
+        version = int(time.time() * 1000)
+        sessions = digests_of(seats, Tables(session, base_dir).game_matches, flt, idle_minutes, END_OF_TIME)
+        sessions.withColumn("_version", F.lit(version)).write.mode("append").parquet(os.path.join(out, "sessions"))
+        players.withColumn("_version", F.lit(version)).write.mode("append").parquet(os.path.join(out, "_touched"))
+
+    def on_seats(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, out, LOG)
+        rewrite(batch)
+
+    def on_matches(batch: DataFrame, batch_id: int) -> None:
         seats = read_log(batch.sparkSession, out, LOG, schemas.MATCH_PLAYERS)
-        touched = batch.where(F.col("account_id").isNotNull()).select("account_id").distinct()
-        affected = seats.join(touched, "account_id", "left_semi")
-        fresh = digests_of(affected, matches, flt, idle_minutes, as_of)
-        # Each trigger writes the digests of the players it touched under its own batch id;
-        # readers take, per player, the digests of the latest batch that touched them.
-        (fresh.withColumn("_batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(digest_root))
-        (touched.withColumn("_batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(os.path.join(out, "_touched")))
-
-    run_available(spark, table_path(base_dir, LOG), schemas.MATCH_PLAYERS, ckpt, on_batch, max_files_per_trigger)
-    return current_digests(spark, out)
-
-
-def current_digests(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The digest table as it stands: per player, the digests from the last trigger that touched them."""
+        rewrite(seats.join(batch.select("match_id").distinct(), "match_id", "left_semi"))
+
+    run_available(spark, table_path(base_dir, LOG), schemas.MATCH_PLAYERS, ckpt, on_seats, max_files_per_trigger)
+    # A match may arrive after its seats; the first run has read all matches with the seats already.
+    run_available(spark, table_path(base_dir, "game_matches"), schemas.GAME_MATCHES, f"{ckpt}-matches", on_matches)
+    return current_digests(spark, out, idle_minutes, as_of)
+
+
+def current_digests(spark: SparkSession, out_dir: str, idle_minutes: float = 30, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Digests of the sessions closed at ``as_of``, from the newest version of each player's sessions."""
     touched = spark.read.parquet(os.path.join(out_dir, "_touched"))
-    latest = touched.groupBy("account_id").agg(F.max("_batch").alias("_batch"))
-    rows = spark.read.parquet(os.path.join(out_dir, "session_digests"))
-    return rows.join(latest.withColumnRenamed("account_id", "me_account_id"),
-                     ["me_account_id", "_batch"], "left_semi").drop("_batch")
+    latest = touched.groupBy(F.col("account_id").alias("me_account_id")).agg(F.max("_version").alias("_version"))
+    rows = spark.read.parquet(os.path.join(out_dir, "sessions")).join(latest, ["me_account_id", "_version"], "left_semi")
+    idle = F.make_dt_interval(mins=F.lit(int(idle_minutes)), secs=F.lit(float(idle_minutes - int(idle_minutes)) * 60))
+    return rows.where(F.col("session_end") + idle < F.lit(as_of).cast("timestamp")).drop("_version")
