@@ -9,6 +9,7 @@ folder under the session's shared root and return the written table.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from matchlens.operators import merge, normalize
 from matchlens.session import new_run_dir, use_utc, written
 from matchlens.sources import constants as const
 from matchlens.sources import details as det
-from matchlens.sources.tables import Tables, align, read_if_exists, table_path, write_table
+from matchlens.sources.tables import Tables, align, table_path, write_table
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def enrich_report(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF)
 
 
 def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
-               out_dir: str | None = None) -> DataFrame:
+               out_dir: str | None = None, current: Mapping[str, str] | None = None) -> DataFrame:
     """Load landed documents: quarantine, next matches and seats, replaced child tables; return the report.
 
     The parsed, judged documents are written once and every output reads
@@ -140,7 +141,7 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     yields the same tables.
     """
     use_utc(spark)
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current)
     out = out_dir or new_run_dir(spark, "enrich_job")
     docs = write_table(_docs(spark, base_dir), os.path.join(out, "_parsed_documents.parquet"))
     write_table(docs.where(~F.col("accepted")).select("match_id", "fetched_at", "payload", "reason"),
@@ -151,8 +152,7 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     latest = det.latest_parsed(docs)
     replaced = latest.select("match_id")
     for name, build in CHILD_TABLES.items():
-        current = read_if_exists(spark, table_path(base_dir, name), schemas.STORED_TABLES[name])
-        nxt = merge.replace_children(current, align(build(latest), schemas.STORED_TABLES[name]), replaced)
+        nxt = merge.replace_children(t.find(name), align(build(latest), schemas.STORED_TABLES[name]), replaced)
         write_table(nxt, table_path(out, name))
     report = merge.load_report(classified, docs)
     return write_table(report, table_path(out, "enrich_report"))

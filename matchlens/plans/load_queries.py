@@ -9,6 +9,7 @@ after a stop skips the tables it already finished.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,14 +107,14 @@ def mark_tracked(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
 
 
 def seed_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
-             out_dir: str | None = None) -> DataFrame:
+             out_dir: str | None = None, current: Mapping[str, str] | None = None) -> DataFrame:
     """Backfill: players, matches, seats and cursors from all landed pages; returns the next seats.
 
     Every output is a function of the inputs alone, so a rerun changes
     nothing; with the same ``out_dir`` a stopped run resumes at the first
     table it had not finished.
     """
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current)
     run = _Run(spark, out_dir or new_run_dir(spark, "seed_job"),
                [t.summary_pages, t.game_matches, t.match_players, t.players, t.ingest_cursors], as_of)
     summaries = run.write(_summaries(spark, base_dir), "_accepted_summaries")
@@ -183,9 +184,9 @@ def outcome_tag_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_backfill_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, current: Mapping[str, str] | None = None) -> DataFrame:
     """Apply landed outcome answers to stored matches and return the counts."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current)
     run = _Run(spark, out_dir or new_run_dir(spark, "outcome_backfill_job"), [t.outcome_tags, t.game_matches], as_of)
     answers = _answers(spark, base_dir)
     run.write(merge.merge_outcomes(t.game_matches, answers, as_of), "game_matches")

@@ -13,14 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchlens import schemas
 
-CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
-_DOC_SCHEMA = T.StructType([*schemas.DETAIL.fields, T.StructField(CORRUPT, schemas.S)])
-
 
 def distinct_landed(detail_docs: DataFrame) -> DataFrame:
     """Landed rows with exact copies removed (rows identical in all columns count once).
@@ -52,17 +47,18 @@ def parse_documents(landed: DataFrame) -> DataFrame:
     ``duplicate_key`` (two players in one slot, or two picks with one order).
     A NULL payload (match not found) is accepted.
     """
-    doc = F.from_json("payload", _DOC_SCHEMA, _PARSE_OPTIONS)
-    parsed = landed.withColumn("doc", doc)
-    return with_verdict(parsed)
+    # Stray text after the object breaks the array around it; a mistyped value does not, and reads as NULL.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    # A filter on the verdict must not move below this step, or each of its terms parses the payload again;
+    # Spark moves no filter past a row number.
+    return with_verdict(landed.select("*", F.from_json("payload", schemas.DETAIL).alias("doc"), whole.alias("_whole"),
+                                      F.monotonically_increasing_id().alias("_row")))
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
     d = F.col("doc")
     players, picks = d["players"], d["picks_bans"]
-    # Stray text after the object breaks the array around it; a mistyped value does not, and reads as NULL.
-    is_object = F.col("payload").rlike(r"^\s*\{") & (
-        F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1)
+    is_object = F.col("payload").rlike(r"^\s*\{") & F.col("_whole")
     null_key = (F.coalesce(F.exists(players, lambda p: p["player_slot"].isNull()), F.lit(False))
                 | F.coalesce(F.exists(picks, lambda p: p["order"].isNull()), F.lit(False)))
     dup_key = (F.coalesce(F.size(F.array_distinct(F.transform(players, lambda p: p["player_slot"])))
@@ -75,9 +71,9 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
               .when(null_key, "null_key")
               .when(dup_key, "duplicate_key"))
     return (parsed.withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull())
+            .withColumn("accepted", F.col("reason").isNull() & (F.col("_row") >= 0))
             .withColumn("parsed", F.col("accepted") & F.col("payload").isNotNull()
-                        & d["version"].isNotNull()))
+                        & d["version"].isNotNull()).drop("_whole", "_row"))
 
 
 def landed_documents(detail_docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ which also cuts the lineage of the plan that produced them.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,26 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 class Tables:
-    """Lazy access to the tables of one base folder: ``Tables(spark, d).game_matches``."""
+    """Lazy access to the tables of one base folder: ``Tables(spark, d).game_matches``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``current`` names the folders of tables that newer versions have replaced.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, current: Mapping[str, str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.current = current or {}
+
+    def find(self, name: str) -> DataFrame | None:
+        """The table, or None if it was never written."""
+        path = self.current.get(name, table_path(self.base_dir, name))
+        return read_if_exists(self.spark, path, schemas.STORED_TABLES[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.STORED_TABLES:
             raise AttributeError(name)
+        if name in self.current:
+            return self.spark.read.schema(schemas.STORED_TABLES[name]).parquet(self.current[name])
         return read_table(self.spark, self.base_dir, name)
 
 
