@@ -65,44 +65,53 @@ def detail_seat_upsert(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 # ------------------------------------------------------------ child tables
 
-def detail_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final inventory rows of the newest parsed document of each match."""
-    return normalize.detail_items(det.doc_players(_latest(spark, base_dir)))
+CHILD_TABLES = {
+    "match_player_items": lambda latest: normalize.detail_items(det.doc_players(latest)),
+    "match_player_abilities": lambda latest: normalize.detail_abilities(det.doc_players(latest)),
+    "match_draft": normalize.detail_draft,
+    "match_objectives": normalize.detail_objectives,
+    "match_chat": normalize.detail_chat,
+    "match_teamfights": normalize.detail_teamfights,
+}
 
 
-def detail_abilities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Skill upgrade rows of the newest parsed document of each match."""
-    return normalize.detail_abilities(det.doc_players(_latest(spark, base_dir)))
+def _replace_rows(spark: SparkSession, base_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Write the next version of one child table: rows of each newly parsed match replace its old ones."""
+    latest = _latest(spark, base_dir)
+    rows = align(CHILD_TABLES[name](latest), schemas.STORED_TABLES[name])
+    stored = Tables(spark, base_dir).find(name)
+    nxt = rows if stored is None else merge.replace_children(stored, rows, latest.select("match_id"))
+    return write_table(nxt, table_path(out_dir or new_run_dir(spark, name), name))
 
 
-def detail_draft(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pick and ban rows of the newest parsed document of each match."""
-    return normalize.detail_draft(_latest(spark, base_dir))
+def detail_items(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final inventory rows of the newest parsed document of each match; written and returned."""
+    return _replace_rows(spark, base_dir, "match_player_items", out_dir)
 
 
-def detail_objectives(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Objective rows of the newest parsed document of each match."""
-    return normalize.detail_objectives(_latest(spark, base_dir))
+def detail_abilities(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Skill upgrade rows of the newest parsed document of each match; written and returned."""
+    return _replace_rows(spark, base_dir, "match_player_abilities", out_dir)
 
 
-def detail_chat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chat rows of the newest parsed document of each match."""
-    return normalize.detail_chat(_latest(spark, base_dir))
+def detail_draft(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pick and ban rows of the newest parsed document of each match; written and returned."""
+    return _replace_rows(spark, base_dir, "match_draft", out_dir)
 
 
-def detail_teamfights(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Team-fight rows of the newest parsed document of each match."""
-    return normalize.detail_teamfights(_latest(spark, base_dir))
+def detail_objectives(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Objective rows of the newest parsed document of each match; written and returned."""
+    return _replace_rows(spark, base_dir, "match_objectives", out_dir)
 
 
-CHILD_TABLES = {
-    "match_player_items": lambda latest: normalize.detail_items(det.doc_players(latest)),
-    "match_player_abilities": lambda latest: normalize.detail_abilities(det.doc_players(latest)),
-    "match_draft": normalize.detail_draft,
-    "match_objectives": normalize.detail_objectives,
-    "match_chat": normalize.detail_chat,
-    "match_teamfights": normalize.detail_teamfights,
-}
+def detail_chat(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Chat rows of the newest parsed document of each match; written and returned."""
+    return _replace_rows(spark, base_dir, "match_chat", out_dir)
+
+
+def detail_teamfights(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Team-fight rows of the newest parsed document of each match; written and returned."""
+    return _replace_rows(spark, base_dir, "match_teamfights", out_dir)
 
 
 # ------------------------------------------------------------------ backlog
@@ -160,24 +169,27 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
 
 # --------------------------------------------------------------- constants
 
-def hero_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The hero dimension from the latest hero constants."""
-    return const.hero_catalog(Tables(spark, base_dir).game_constants)
+def hero_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The hero dimension from the latest hero constants; written and returned."""
+    rows = const.hero_catalog(Tables(spark, base_dir).game_constants)
+    return write_table(rows, table_path(out_dir or new_run_dir(spark, "heroes"), "heroes"))
 
 
-def item_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The item dimension from the latest item constants."""
-    return const.item_catalog(Tables(spark, base_dir).game_constants)
+def item_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The item dimension from the latest item constants; written and returned."""
+    rows = const.item_catalog(Tables(spark, base_dir).game_constants)
+    return write_table(rows, table_path(out_dir or new_run_dir(spark, "items"), "items"))
 
 
-def ability_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ability dimension from the latest id map and ability flags."""
-    return const.ability_catalog(Tables(spark, base_dir).game_constants)
+def ability_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ability dimension from the latest id map and ability flags; written and returned."""
+    rows = const.ability_catalog(Tables(spark, base_dir).game_constants)
+    return write_table(rows, table_path(out_dir or new_run_dir(spark, "abilities"), "abilities"))
 
 
 def hero_search(spark: SparkSession, base_dir: str, query: str = "") -> DataFrame:
     """Heroes whose display name contains ``query``, ignoring case."""
-    return const.hero_search(hero_catalog(spark, base_dir), query)
+    return const.hero_search(const.hero_catalog(Tables(spark, base_dir).game_constants), query)
 
 
 def named_seats(spark: SparkSession, base_dir: str) -> DataFrame:

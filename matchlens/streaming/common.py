@@ -3,8 +3,8 @@
 A load reads a landed table as a file stream and, in ``foreachBatch``,
 appends each micro-batch to a landed log partitioned by batch id
 (overwriting that batch's partition, so a replayed batch changes nothing),
-then rebuilds the next tables from the stored tables it started from plus the
-whole log.  The stream checkpoint records which input files were taken, so a
+then brings the next tables up to date from the stored tables it started from
+plus the log.  The stream checkpoint records which input files were taken, so a
 restart resumes without loss or duplicates, and the result equals the batch
 load whatever the trigger boundaries.
 """
@@ -12,16 +12,20 @@ load whatever the trigger boundaries.
 from __future__ import annotations
 
 import os
+import time
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from matchlens import schemas
+from matchlens.sources.tables import read_if_exists, table_path
 
-def stream_path(table_path: str) -> str:
+
+def stream_path(path: str) -> str:
     """A pattern that only this table matches; streams take a lone file by pattern only."""
-    path = table_path.rstrip("/")
+    path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -54,3 +58,46 @@ def run_available(spark: SparkSession, source: str, schema: StructType, checkpoi
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+
+
+class BucketStore:
+    """Tables of a load, kept in buckets of matches so that a trigger rewrites only those it touches.
+
+    A trigger writes its buckets of every table under a new version and then
+    logs which buckets that version replaces; only then do readers see them,
+    all tables at once.  A trigger that is replayed writes a newer version with
+    the same rows.
+    """
+
+    BUCKETS = 64
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir = spark, out_dir
+
+    @classmethod
+    def bucket(cls) -> Column:
+        return F.pmod(F.xxhash64("match_id"), F.lit(cls.BUCKETS)).cast("int")
+
+    def _latest(self) -> DataFrame | None:
+        log = read_if_exists(self.spark, os.path.join(self.out_dir, "_versions"), "_bucket int, _version long")
+        return None if log is None else log.groupBy("_bucket").agg(F.max("_version").alias("_version"))
+
+    def is_new(self) -> bool:
+        return self._latest() is None
+
+    def replace(self, tables: dict[str, DataFrame], buckets: list[int]) -> None:
+        version = int(time.time() * 1000)
+        for name, df in tables.items():
+            (df.withColumn("_version", F.lit(version)).withColumn("_bucket", self.bucket())
+             .write.mode("append").partitionBy("_version", "_bucket").parquet(table_path(self.out_dir, name)))
+        rows = self.spark.createDataFrame([(b, version) for b in buckets], "_bucket int, _version long")
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(self.out_dir, "_versions"))
+
+    def read(self, name: str) -> DataFrame | None:
+        """The table as it stands, or None before the first trigger."""
+        latest, schema = self._latest(), schemas.STORED_TABLES[name]
+        if latest is None:
+            return None
+        keys = StructType([*schema.fields, StructField("_version", LongType()), StructField("_bucket", IntegerType())])
+        rows = self.spark.read.schema(keys).parquet(table_path(self.out_dir, name))
+        return rows.join(F.broadcast(latest), ["_bucket", "_version"], "left_semi").select(*schema.names)

@@ -10,6 +10,7 @@ from matchlens.operators import merge
 from matchlens.sources import summaries as sm
 from matchlens.sources.tables import Tables, table_path
 from matchlens.streaming import detail_stream, summary_stream
+from matchlens.streaming.common import BucketStore
 from matchlens.plans import detail_queries
 
 
@@ -53,6 +54,23 @@ def test_detail_stream_with_restart_equals_batch(spark, sf0001, scratch_dir):
     got = detail_stream.incremental_detail_load(spark, base, out_dir=out)
     want = detail_queries.detail_match_merge(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    seats = spark.read.parquet(table_path(out, "match_players"))
+    seats = BucketStore(spark, out).read("match_players")
     want_seats = detail_queries.detail_seat_upsert(spark, sf0001)
     assert seats.exceptAll(want_seats).count() == 0 and want_seats.exceptAll(seats).count() == 0
+
+
+def test_detail_stream_rewrites_touched_matches_only(spark, sf0001, scratch_dir):
+    base, out = os.path.join(scratch_dir, "base"), os.path.join(scratch_dir, "out")
+    rows = _stage(spark, sf0001, base, "detail_docs", 1)
+    one = rows.where("payload IS NOT NULL").agg(F.min("match_id")).first()[0]
+    rows.where(F.col("match_id") != one).drop("_part").write.parquet(table_path(base, "detail_docs"))
+    files = lambda: set(BucketStore(spark, out).read("match_players").where("player_slot >= 0").inputFiles())
+    stored = lambda: spark.read.parquet(table_path(out, "match_players")).groupBy("_version").agg(
+        F.count_distinct("_bucket").alias("n")).orderBy("_version").collect()
+    detail_stream.incremental_detail_load(spark, base, out_dir=out)
+    before = files()
+    rows.where(F.col("match_id") == one).drop("_part").write.mode("append").parquet(table_path(base, "detail_docs"))
+    got = detail_stream.incremental_detail_load(spark, base, out_dir=out)
+    assert before <= files() and [r["n"] == 1 for r in stored()] == [False, True]
+    want = detail_queries.detail_match_merge(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
