@@ -279,8 +279,9 @@ def build_orders_by_mode(firsts: DataFrame, game_matches: DataFrame) -> DataFram
     openings = seats.where(F.size("_b") >= 3).select(
         "group", F.transform(F.slice("_b", 1, 3), lambda x: x["item_id"]).alias("opening"))
     c = openings.groupBy("group", "opening").agg(F.count(F.lit(1)).alias("seats"))
-    total = F.sum("seats").over(Window.partitionBy("group"))
-    return c.select("group", "opening", "seats", (F.col("seats") / total).cast("double").alias("share"))
+    totals = c.groupBy("group").agg(F.sum("seats").alias("_total"))  # two rows
+    return c.join(F.broadcast(totals), "group").select(
+        "group", "opening", "seats", (F.col("seats") / F.col("_total")).cast("double").alias("share"))
 
 
 def advantage_series(players: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 A player's matches form one ordered sequence, and a heavy player may hold a
 large share of all rows, so a window partitioned by player alone would put
 that share into one task.  Instead every window here is partitioned by player
-*and week*; what a week needs from all earlier weeks (the latest match end so
+*and hour*; what a hour needs from all earlier hours (the latest match end so
 far, the current session start, the trailing run of losses) is computed on a
-small per-(player, week) summary table with a window over weeks and joined
+small per-(player, hour) summary table with a window over hours and joined
 back.  The results are exact.
 
 Input rows need ``me_account_id``, ``match_id``, ``start_time``, ``duration``
@@ -24,15 +24,15 @@ def _prepared(seats: DataFrame) -> DataFrame:
     return (seats.where(F.col("start_time").isNotNull())
             .withColumn("end_time", F.col("start_time")
                         + F.make_dt_interval(secs=F.coalesce(F.col("duration"), F.lit(0)).cast("decimal(18,6)")))
-            .withColumn("_week", F.date_trunc("week", F.col("start_time"))))
+            .withColumn("_hour", F.date_trunc("hour", F.col("start_time"))))
 
 
-def _in_week() -> Window:
-    return Window.partitionBy("me_account_id", "_week").orderBy(*ORDER)
+def _in_hour() -> Window:
+    return Window.partitionBy("me_account_id", "_hour").orderBy(*ORDER)
 
 
-def _earlier_weeks() -> Window:
-    return (Window.partitionBy("me_account_id").orderBy("_week")
+def _earlier_hours() -> Window:
+    return (Window.partitionBy("me_account_id").orderBy("_hour")
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -44,24 +44,24 @@ def sessionize(seats: DataFrame, gap_minutes: float, inclusive_gap: bool) -> Dat
     earlier seats of the same player.
     """
     rows = _prepared(seats)
-    before = _in_week().rowsBetween(Window.unboundedPreceding, -1)
+    before = _in_hour().rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_local_max_end", F.max("end_time").over(before))
-    weeks = rows.groupBy("me_account_id", "_week").agg(F.max("end_time").alias("_wk_end"))
-    carry = weeks.select("me_account_id", "_week", F.max("_wk_end").over(_earlier_weeks()).alias("_carry_end"))
-    rows = rows.join(carry, ["me_account_id", "_week"], "left")
+    hours = rows.groupBy("me_account_id", "_hour").agg(F.max("end_time").alias("_hr_end"))
+    carry = hours.select("me_account_id", "_hour", F.max("_hr_end").over(_earlier_hours()).alias("_carry_end"))
+    rows = rows.join(carry, ["me_account_id", "_hour"], "left")
     latest = F.greatest(F.col("_local_max_end"), F.col("_carry_end"))
     threshold = latest + F.make_dt_interval(mins=F.lit(int(gap_minutes)),
                                             secs=F.lit(float(gap_minutes - int(gap_minutes)) * 60))
     starts_new = latest.isNull() | ((F.col("start_time") >= threshold) if inclusive_gap
                                     else (F.col("start_time") > threshold))
     rows = rows.withColumn("latest_end_before", latest).withColumn("_new", starts_new)
-    upto = _in_week().rowsBetween(Window.unboundedPreceding, 0)
+    upto = _in_hour().rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local_start", F.max(F.when(F.col("_new"), F.col("start_time"))).over(upto))
-    wk_start = rows.groupBy("me_account_id", "_week").agg(
-        F.max(F.when(F.col("_new"), F.col("start_time"))).alias("_wk_start"))
-    carry_start = wk_start.select("me_account_id", "_week",
-                                  F.max("_wk_start").over(_earlier_weeks()).alias("_carry_start"))
-    rows = rows.join(carry_start, ["me_account_id", "_week"], "left")
+    wk_start = rows.groupBy("me_account_id", "_hour").agg(
+        F.max(F.when(F.col("_new"), F.col("start_time"))).alias("_hr_start"))
+    carry_start = wk_start.select("me_account_id", "_hour",
+                                  F.max("_hr_start").over(_earlier_hours()).alias("_carry_start"))
+    rows = rows.join(carry_start, ["me_account_id", "_hour"], "left")
     return (rows.withColumn("session_start", F.coalesce(F.col("_local_start"), F.col("_carry_start")))
             .drop("_local_max_end", "_carry_end", "_new", "_local_start", "_carry_start"))
 
@@ -72,30 +72,30 @@ def loss_streaks(seats: DataFrame) -> DataFrame:
     Counting back stops at a seat whose ``won`` is true or NULL.
     """
     rows = _prepared(seats)
-    w = _in_week()
+    w = _in_hour()
     is_break = F.coalesce(~F.col("won"), F.lit(False)) == F.lit(False)
     rows = rows.withColumn("_rn", F.row_number().over(w)).withColumn("_break", is_break)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_last_break", F.max(F.when(F.col("_break"), F.col("_rn"))).over(before))
-    weeks = rows.groupBy("me_account_id", "_week").agg(
+    hours = rows.groupBy("me_account_id", "_hour").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("_break"), F.col("_rn"))).alias("_wk_last_break"))
-    weeks = (weeks.withColumn("_trail", F.col("_n") - F.coalesce(F.col("_wk_last_break"), F.lit(0)))
-             .withColumn("_all_loss", F.col("_wk_last_break").isNull()))
-    ew = _earlier_weeks()
+        F.max(F.when(F.col("_break"), F.col("_rn"))).alias("_hr_last_break"))
+    hours = (hours.withColumn("_trail", F.col("_n") - F.coalesce(F.col("_hr_last_break"), F.lit(0)))
+             .withColumn("_all_loss", F.col("_hr_last_break").isNull()))
+    ew = _earlier_hours()
     n_before = F.coalesce(F.sum("_n").over(ew), F.lit(0))
-    cum_incl = F.sum("_n").over(Window.partitionBy("me_account_id").orderBy("_week")
+    cum_incl = F.sum("_n").over(Window.partitionBy("me_account_id").orderBy("_hour")
                                 .rowsBetween(Window.unboundedPreceding, 0))
-    weeks = weeks.withColumn("_cum_incl", cum_incl)
+    hours = hours.withColumn("_cum_incl", cum_incl)
     last_mixed = F.last(F.when(~F.col("_all_loss"), F.struct(F.col("_cum_incl").alias("c"),
                                                              F.col("_trail").alias("t"))),
                         ignorenulls=True).over(ew)
-    weeks = weeks.withColumn("_n_before", n_before).withColumn("_lm", last_mixed)
-    carry = weeks.select(
-        "me_account_id", "_week",
+    hours = hours.withColumn("_n_before", n_before).withColumn("_lm", last_mixed)
+    carry = hours.select(
+        "me_account_id", "_hour",
         F.when(F.col("_lm").isNull(), F.col("_n_before"))
         .otherwise(F.col("_n_before") - F.col("_lm.c") + F.col("_lm.t")).alias("_carry"))
-    rows = rows.join(carry, ["me_account_id", "_week"], "left")
+    rows = rows.join(carry, ["me_account_id", "_hour"], "left")
     streak = F.when(F.col("_last_break").isNull(), F.col("_rn") - 1 + F.coalesce(F.col("_carry"), F.lit(0))) \
         .otherwise(F.col("_rn") - 1 - F.col("_last_break"))
     return rows.withColumn("streak", streak.cast("int")).drop("_rn", "_break", "_last_break", "_carry")
