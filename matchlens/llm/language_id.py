@@ -159,8 +159,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return docs.select(F.struct("*").alias("row"), predict(text_col).alias("found")).select("row", "found.*")
 
 
-def keep_identified(docs: DataFrame, lowest_score: float = 0.5) -> DataFrame:
-    """Drop documents whose text has no letters or whose language stays in doubt; learn from those with a ``lang``."""
+def keep_identified(docs: DataFrame, lowest_score: float = 0.3) -> DataFrame:
+    """Drop documents whose text has no letters or whose language stays in doubt; learn from those with a ``lang``.
+
+    A text in two languages scores about a half and stays.
+    """
     found = identify_languages(docs, train_language_model(docs))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= lowest_score)).select("row.*")
 

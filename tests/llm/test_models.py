@@ -24,6 +24,14 @@ def test_text_without_letters_has_no_language(make_docs):
     assert model.predict("the cat")[0] == "en" and model.predict("LE CHAT")[0] == "fr" and model.predict("𐐷 the")[0] == "en"
 
 
+def test_only_texts_without_a_language_go(make_docs):
+    texts = {"en": "the quick brown fox jumps over the lazy dog with his friends", "fr": "le renard brun saute par dessus le chien paresseux"}
+    rows = [(i, f"{texts[k]} {i}", k, "a") for i, k in enumerate(["en", "fr"] * 30)]
+    rows += [(100, f"{texts['en']} {texts['fr']}", "en", "a"), (101, "1234 !!", "en", "a"), (102, None, None, "a")]
+    kept = language_id.keep_identified(make_docs(rows))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 100]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     held = line_quality.document_quality(spark, sf001).where("held_out").join(labels, "doc_id")
