@@ -210,3 +210,77 @@ def test_scoreboard_labels(spark, league):
 def test_audit(spark, league):
     found = rows(lq.store_audit(spark, league))
     assert found == [("partial_roster", 1, None)]
+
+
+def test_similar_drafts(spark, league):
+    # Match 1: allies Axe and Bane against Bane; the wanted draft has Axe and Bane
+    # against Émile, as matches 2 and 4 had; of equals the later match comes first.
+    found = iq.similar_drafts(spark, league, ally_heroes=[1, 2], enemy_heroes=[3], k=2).where("me_account_id = 10")
+    same(found, [(2, 1, 1.0, True), (4, 2, 1.0, False)], "match_id", "rank", "similarity", "won")
+    far = iq.similar_drafts(spark, league, ally_heroes=[1, 2], enemy_heroes=[3], k=9).where("me_account_id = 10 AND match_id = 1")
+    same(far, [(0.5,)], "similarity")
+
+
+def test_outcome_rows_and_report(spark, league):
+    same(lq.outcome_tag_rows(spark, league), [(1, "stomped", "tie", None, "dire_stomp"), (1, "close_game", None, None, None)],
+         "match_id", "analysis_outcome", "top_lane_outcome", "mid_lane_outcome", "bot_lane_outcome")
+    same(lq.outcome_tag_report(spark, league), [(5, 2, 3)])
+
+
+def test_match_documents(spark, league):
+    found = {r["match_id"]: r for r in rq.match_documents(spark, league).collect()}
+    assert len(found) == 5 and [len(found[m]["players"]) for m in (1, 5)] == [3, 2]
+    first = found[1]["players"][0]
+    assert [(i["slot_idx"], i["item_id"], i["ts_purchased"]) for i in first["items"]] == [
+        (0, 1, 200), (2, 99, None), (6, 2, -30), (9, 3, 500)]
+    assert [u["ability_id"] for u in first["upgrades"]] == [8, 7] and found[2]["draft"] == []
+    assert [d["hero_id"] for d in found[1]["draft"]] == [3, 2, 1, 3] and len(found[1]["teamfights"]) == 2
+
+
+def test_account_search(spark, league):
+    same(pq.account_search(spark, league, pivot=10), [(10, 5), (11, 3), (12, 1), (20, 2), (21, 1)], "account_id", "match_count")
+    same(pq.account_search(spark, league, pivot=10, query="1", tracked_only=False), [(10,), (11,), (12,), (21,)], "account_id")
+    same(pq.account_search(spark, league, pivot=10, tracked_only=True), [(10,), (20,)], "account_id")
+
+
+def test_impact_and_leavers(spark):
+    from matchlens.operators import insights, selection
+
+    seats = align(spark.createDataFrame(
+        [(1, 0, 7, True, 2.0, 0), (1, 1, 8, True, -1.0, 0), (2, 0, 7, True, 3.0, 0), (2, 1, 8, True, 1.0, None), (3, 0, 7, True, None, 0)],
+        "match_id long, player_slot int, account_id long, is_radiant boolean, imp float, leaver_status int"), schemas.MATCH_PLAYERS)
+    matches = align(spark.createDataFrame([(1, True), (2, True), (3, True)], "match_id long, radiant_win boolean"), schemas.GAME_MATCHES)
+    picked = selection.select_matches(seats, matches)
+    same(insights.performance_filter(picked, seats, 0.0, True), [(7, 1, 2.0, True)])
+    same(insights.performance_filter(picked, seats, 0.0, False), [(7, 1, 2.0, True), (7, 2, 3.0, True), (8, 2, 1.0, True)])
+
+
+def test_lanes_by_patch(spark):
+    from matchlens.operators import insights
+
+    seats = align(spark.createDataFrame(
+        [(1, 0, 5, True, 1), (2, 0, 5, True, 3), (2, 128, 5, False, 2), (3, 128, 5, False, 3), (3, 0, 5, True, 4)],
+        "match_id long, player_slot int, hero_id int, is_radiant boolean, lane int"), schemas.MATCH_PLAYERS)
+    matches = align(spark.createDataFrame(
+        [(1, 50, "dire_victory", "tie", "RADIANT_STOMP"), (2, 52, "dire_victory", "tie", None), (3, 52, None, None, "dire_stomp")],
+        "match_id long, patch int, top_lane_outcome string, mid_lane_outcome string, bot_lane_outcome string"), schemas.GAME_MATCHES)
+    third = pytest.approx(1 / 3)
+    found = {r["patch"]: tuple(r)[2:] for r in insights.lane_shift_by_patch(seats, matches).collect()}
+    assert found == {50: (1, 1.0, 0.0, 0.0, None), 52: (3, third, third, third, pytest.approx(-2 / 3))}
+
+
+def test_impact_weights_follow_the_winning_share(spark):
+    from matchlens.operators import models
+
+    # Five even seats a side, but of winners only the richest has all statistics, so only it is trained on.
+    seats = []
+    for m in range(40):
+        for s in range(10):
+            star, winner = s % 5 == 0, (s < 5) == (m % 2 == 0)
+            seats.append((m, s if s < 5 else 123 + s, s < 5, 500 + 300 * (winner and star), 400, 10 if star or not winner else None, 0))
+    table = align(spark.createDataFrame(
+        seats, "match_id long, player_slot int, is_radiant boolean, gpm int, xpm int, hero_damage int, tower_damage int"), schemas.MATCH_PLAYERS)
+    matches = align(spark.createDataFrame([(m, m % 2 == 0) for m in range(40)], "match_id long, radiant_win boolean"), schemas.GAME_MATCHES)
+    found = models.impact_scores(models.impact_features(table, matches)).collect()
+    assert len(found) == 240 and found[0]["w_gpm"] > 0 and abs(found[0]["w_xpm"]) < 1e-3
+    assert abs(sum(r["impact"] for r in found)) < 1e-6
