@@ -1,24 +1,26 @@
 """Document scores from a masked language model.
 
-A small network predicts each token from the tokens on both sides of it.  The
-sum of the log-probabilities it gives a document's tokens, each predicted as if
-it were masked, is the document's pseudo-likelihood.  Tokens are the frequent
-words of the corpus and classes of rarer words with like endings.  Every
-partition trains a copy of the network on its own documents; the copies are
-averaged, and training goes on from there.
+A small network predicts each token from the tokens on both sides of it.  Tokens
+are the frequent words of the corpus and classes of rarer words with like
+endings.  A word's probability is that of its token, times the word's share of
+all uses of that token in the corpus.  The sum of the log-probabilities of a
+document's words, each predicted as if it were masked, is the document's
+pseudo-likelihood.  Every partition trains a copy of the network on its own
+documents; the copies are averaged, and training goes on from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.pieces import batches
 from matchlens.session import written
 
 _TOKENS = 128
@@ -29,31 +31,64 @@ _HIDDEN = 24
 _MASKED = 8
 _BATCH = 1024
 _SCORED = 16_384
-_TABLE_WORDS = 400_000
+# A chunk of documents ends when it has so many distinct words, or so many words in all.
+_CHUNK_VOCABULARY = 400_000
+_CHUNK_WORDS = 4_000_000
 _PIECE = 1 << 20
 _SHAPES = ((2 * _REACH, _TOKENS, _HIDDEN), (_HIDDEN,), (_HIDDEN, _TOKENS), (_TOKENS,))
 
 
-class TokenNumbers(dict):
-    """Word to token: 0 is the edge of a text, then endings of rare words, then frequent words."""
-
-    def __init__(self, frequent: list[str]):
-        super().__init__()
-        self.frequent = {w: _ENDINGS + 1 + i for i, w in enumerate(frequent)}
+class Vocabulary(dict):
+    """Word to its place in the order of first use."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > _TABLE_WORDS:
-            self.clear()
-        rare = 1 + crc32(word[-2:].encode("utf-8", "replace")) % _ENDINGS
-        self[word] = found = self.frequent.get(word, rare)
-        return found
+        self[word] = place = len(self)
+        return place
+
+
+def number_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts as places in the vocabulary of their chunk, and the vocabularies.
+
+    A document has ``chunk, id, places`` (packed unsigned 32-bit integers; NULL
+    texts have none).  A word of a chunk has ``chunk, place, word, uses``.
+    """
+    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk, words, uses = TaskContext.get().partitionId() << 32, Vocabulary(), np.zeros(0, np.int64)
+
+        def vocabulary() -> pd.DataFrame:
+            return pd.DataFrame({"chunk": chunk, "id": None, "places": None, "place": np.arange(len(words)),
+                                 "word": pd.Series(list(words), dtype=object), "uses": uses})
+
+        for frame in frames:
+            for part in batches(frame["text"]):
+                places = [np.fromiter(map(words.__getitem__, (t or "").lower().split()), "<u4") for t in frame["text"].iloc[part]]
+                grown = np.bincount(np.concatenate(places), minlength=len(words))
+                grown[:len(uses)] += uses
+                uses = grown
+                yield pd.DataFrame({"chunk": chunk, "id": frame["id"].iloc[part].array, "places": [p.tobytes() for p in places],
+                                    "place": None, "word": None, "uses": None})
+                if len(words) > _CHUNK_VOCABULARY or uses.sum() > _CHUNK_WORDS:
+                    yield vocabulary()
+                    chunk, words, uses = chunk + 1, Vocabulary(), np.zeros(0, np.int64)
+        yield vocabulary()
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(number, f"chunk long, id {rows.schema['id'].dataType.simpleString()}, places binary, "
+                                    "place int, word string, uses long")
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The most frequent lower-case words of all texts, as many as the network has tokens for."""
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word")).where("word != ''")
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word")
-    return [r["word"] for r in counts.limit(_TOKENS - _ENDINGS - 1).collect()]
+def word_shares(counts: DataFrame) -> DataFrame:
+    """``word, token, share`` of all words from their ``uses``; ``share`` is the log of the word's part in its token's uses.
+
+    Token 0 is the edge of a text, then come endings of rare words, then frequent words.
+    """
+    top = counts.orderBy(F.desc("uses"), "word").limit(_TOKENS - _ENDINGS - 1).collect()
+    frequent = counts.sparkSession.createDataFrame([(r["word"], _ENDINGS + 1 + i) for i, r in enumerate(top)], "word string, own int")
+    ending = (1 + F.crc32(F.substring("word", -2, 2).cast("binary")) % _ENDINGS).cast("int")
+    tokens = counts.join(F.broadcast(frequent), "word", "left").select("word", "uses", F.coalesce("own", ending).alias("token"))
+    # One row per token.
+    totals = tokens.groupBy("token").agg(F.sum("uses").alias("total"))
+    return tokens.join(F.broadcast(totals), "token").select("word", "token", F.log(F.col("uses") / F.col("total")).alias("share"))
 
 
 @dataclass
@@ -126,17 +161,24 @@ def joined(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def tokenise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, tokens`` per row, one byte per word of the whole text; NULL texts have none."""
-    frequent = frequent_words(docs, text_col)
-
-    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = TokenNumbers(frequent)
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "tokens": [
-                bytes(map(numbers.__getitem__, (t or "").lower().split())) for t in frame["text"]]})
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(number, f"id {rows.schema['id'].dataType.simpleString()}, tokens binary")
+    """``id, tokens, shares`` per row: one byte per word of the whole text, and the sum of the words' log-shares in their tokens."""
+    numbered = written(number_words(docs, id_col, text_col), "lm-words")
+    words = numbered.where("word IS NOT NULL").select("chunk", "place", "word", "uses")
+    shares = word_shares(written(words.groupBy("word").agg(F.sum("uses").alias("uses")), "lm-counts"))
+    # The vocabulary grows with the corpus, so it is never broadcast.
+    placed = words.join(shares.hint("merge"), "word").select(F.col("chunk").alias("of"), "place", "token", "share")
+
+    def look_up(texts: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
+        token, share = np.zeros(len(vocabulary), np.uint8), np.zeros(len(vocabulary))
+        token[vocabulary["place"]] = vocabulary["token"]
+        share[vocabulary["place"]] = vocabulary["share"]
+        places = [np.frombuffer(p, "<u4") for p in texts["places"]]
+        return pd.DataFrame({"id": texts["id"], "tokens": [token[p].tobytes() for p in places],
+                             "shares": [share[p].sum() for p in places]})
+
+    texts = numbered.where("places IS NOT NULL").select("chunk", "id", "places")
+    return texts.groupBy("chunk").cogroup(placed.groupBy("of")).applyInPandas(
+        look_up, f"id {texts.schema['id'].dataType.simpleString()}, tokens binary, shares double")
 
 
 def pieces(tokens: pd.Series) -> Iterator[pd.Series]:
@@ -182,7 +224,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Train on the documents and score each of them whole.
 
     Returns per row ``id``, ``n_tokens``, ``log_likelihood`` (sum over the
-    tokens; 0 for a text without words) and ``mean_log_likelihood`` (per token;
+    words; 0 for a text without words) and ``mean_log_likelihood`` (per token;
     NULL for a text without words).
     """
     tokenised = written(tokenise(docs, id_col, text_col), "lm-tokens")
@@ -195,7 +237,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 sums = np.concatenate([[0.0], np.cumsum(network.log_probabilities(tokens, places), dtype=float)])
                 ends = np.cumsum(sizes)
                 yield pd.DataFrame({"id": frame["id"].loc[part.index], "n_tokens": sizes,
-                                    "log_likelihood": sums[ends] - sums[ends - sizes]})
+                                    "log_likelihood": sums[ends] - sums[ends - sizes] + frame["shares"].loc[part.index]})
 
     scored = tokenised.mapInPandas(
         score, f"id {tokenised.schema['id'].dataType.simpleString()}, n_tokens long, log_likelihood double")

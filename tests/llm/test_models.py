@@ -75,6 +75,15 @@ def test_likely_word_order_scores_higher(make_docs):
     assert (scores[201]["n_tokens"], scores[201]["log_likelihood"], scores[201]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_each_word_has_its_own_probability(make_docs):
+    # 200 frequent words leave no token of their own to "bering" and "string", which share an ending.
+    common = " ".join(f"w{i}" for i in range(200))
+    docs = make_docs([common] * 20 + ["a bering b"] * 9 + ["a string b"] * 3 + [None])
+    scores = {r["id"]: r for r in lm_scoring.score_documents(docs).collect()}
+    assert abs(scores[20]["log_likelihood"] - scores[29]["log_likelihood"] - np.log(3)) < 1e-3
+    assert len(scores) == 33
+
+
 def test_mixing_reaches_target_weights(make_docs):
     docs = make_docs([(i, "x" * 10, "en", "big" if i % 10 else "small") for i in range(20_000)])
     mixed = mixing.mix_sources(docs, {"big": 1.0, "small": 1.0}).groupBy("row.source").count().collect()
