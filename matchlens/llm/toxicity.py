@@ -4,13 +4,16 @@ Categories are predicted one after the other.  Each link of the chain sees the
 words of a text and the probabilities of the categories before it.  While
 training, those probabilities come from models that did not see the document
 (out of fold), so later links learn from errors like those they will meet.
+
+The kinds of abuse come from the labelled documents: in each language, the words
+that set toxic documents apart are grouped by the documents they share.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain
 
@@ -21,17 +24,16 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.learning import fit_ftrl, labelled_sample, sigmoid
 
-#: Terms that name the kind of abuse in documents labelled toxic.  They label
-#: training rows only; predictions rest on all words the models learn.
-CATEGORY_TERMS = {
-    "insult": ("idiot", "moron", "clown", "loser", "stupid"),
-    "contempt": ("trash", "scum", "worthless", "disgusting", "pathetic"),
-}
+#: Kinds of abuse told apart, the most widespread first.
+KINDS = ("kind_1", "kind_2")
 #: Labelled documents per class that the models learn from.
 SAMPLE_PER_CLASS = 4000
 _BUCKETS = 1 << 20
 _TABLE_WORDS = 400_000
 _FOLDS = 3
+# A word tells toxic documents apart if it is so many times as common in them; the most common ones are grouped.
+_TELLING = 5
+_GROUPED = 500
 # Inflected and compounded words also count by their first letters.
 _STEMS = (5, 7)
 _WORD = re.compile(r"\w+")
@@ -97,38 +99,60 @@ def fit_chain(rows: list[np.ndarray], labels: Mapping[str, np.ndarray]) -> Toxic
     return ToxicityChain(list(labels), np.column_stack(words), extras)
 
 
+def toxic_kinds(words: list[np.ndarray], toxic: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Which of the ``KINDS`` each document belongs to; every toxic document has one at least.
+
+    In each language the first kind grows around the telling word of most toxic
+    documents, the next around the one of most documents left.  Other telling
+    words join the kind they share most documents with.
+    """
+    kinds = np.zeros((len(words), len(KINDS)), bool)
+    for language in set(languages[toxic == 1]):
+        rows = [np.flatnonzero((languages == language) & (toxic == t)) for t in (0, 1)]
+        clean, abusive = (np.bincount(np.concatenate([np.zeros(0, np.int64), *(words[i] for i in r)]), minlength=_BUCKETS) for r in rows)
+        common = abusive / len(rows[1]) >= _TELLING * (clean + 1) / (len(rows[0]) + 1)
+        telling = np.flatnonzero(common & (abusive > 1))
+        telling = telling[np.argsort(-abusive[telling], kind="stable")][:_GROUPED]
+        if len(telling):
+            held = np.array([np.isin(telling, words[i]) for i in rows[1]])
+            centres: list[int] = []
+            for _ in KINDS:
+                centres.append(int(np.argmax(held[~held[:, centres].any(axis=1)].sum(axis=0))))
+            together = held.T.astype(float) @ held[:, centres] / np.sqrt(held[:, centres].sum(axis=0))
+            group = np.argmax(together, axis=1)
+            kinds[rows[1]] = np.column_stack([held[:, group == k].any(axis=1) for k in range(len(KINDS))])
+        kinds[rows[1], 0] |= ~kinds[rows[1]].any(axis=1)
+    return kinds
+
+
 def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic",
-                   terms: Mapping[str, Sequence[str]] = CATEGORY_TERMS, per_class: int = SAMPLE_PER_CLASS) -> ToxicityChain:
-    """Learn the categories of ``terms``, then ``toxic`` itself, from documents labelled 0 or 1.
+                   lang_col: str = "lang", per_class: int = SAMPLE_PER_CLASS) -> ToxicityChain:
+    """Learn the ``KINDS`` of abuse, then ``toxic`` itself, from documents labelled 0 or 1.
 
-    A toxic document belongs to a category if it holds one of its terms.  About
-    ``per_class`` documents of each label are used; the constant of each link is
+    About ``per_class`` documents of each label are used; the constant of each link is
     shifted back to the shares of the whole table.  Without both labels, every
     document scores 0.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(toxic_col).alias("toxic")).where(
-        F.col("text").isNotNull())
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(toxic_col).alias("toxic"),
+                           F.coalesce(lang_col, F.lit("")).alias("lang")).where(F.col("text").isNotNull())
     sample, shares = labelled_sample(rows, "toxic", "id", per_class)
-    listed = {c: frozenset(t) for c, t in terms.items()}
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = WordFeatures()
         for frame in frames:
-            held = [set(_WORD.findall(t.lower())) for t in frame["text"]]
-            yield pd.DataFrame({"id": frame["id"], "toxic": frame["toxic"],
-                                "words": [buckets.of(t).astype("<u4").tobytes() for t in frame["text"]],
-                                "kinds": [[not t.isdisjoint(h) for t in listed.values()] for h in held]})
+            yield pd.DataFrame({"id": frame["id"], "toxic": frame["toxic"], "lang": frame["lang"],
+                                "words": [buckets.of(t).astype("<u4").tobytes() for t in frame["text"]]})
 
     learned = sample.mapInPandas(
-        features, f"id {rows.schema['id'].dataType.simpleString()}, toxic int, words binary, kinds array<boolean>").toPandas()
+        features, f"id {rows.schema['id'].dataType.simpleString()}, toxic int, lang string, words binary").toPandas()
     learned = learned.sort_values("id", kind="stable")
     toxic = learned["toxic"].to_numpy(np.int64)
     if len(set(toxic.tolist())) < 2:
-        return ToxicityChain([*terms, "toxic"], np.zeros((_BUCKETS, len(terms) + 1), np.float32),
-                             [np.array([0.0] * k + [-60.0]) for k in range(len(terms) + 1)])
-    kinds = np.array(learned["kinds"].tolist(), bool).reshape(len(toxic), len(listed))
-    labels = {c: toxic * kinds[:, k] for k, c in enumerate(listed)} | {"toxic": toxic}
+        return ToxicityChain([*KINDS, "toxic"], np.zeros((_BUCKETS, len(KINDS) + 1), np.float32),
+                             [np.array([0.0] * k + [-60.0]) for k in range(len(KINDS) + 1)])
     words = [np.frombuffer(w, "<u4").astype(np.int64) for w in learned["words"]]
+    kinds = toxic_kinds(words, toxic, learned["lang"].to_numpy(object)).astype(np.int64)
+    labels = dict(zip(KINDS, kinds.T)) | {"toxic": toxic}
     shared = np.bincount(np.concatenate(words), minlength=_BUCKETS) > 1  # what one document alone holds tells nothing
     fitted = fit_chain([w[shared[w]] for w in words], labels)
     for extra in fitted.earlier:
@@ -155,8 +179,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain, text_col: str = "text"
 
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per document: the probability of each category, the overall score, and whether it is toxic."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
     scored = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
-    return scored.select("row.doc_id", "chances.insult", "chances.contempt", F.col("chances.toxic").alias("toxic_score"),
+    return scored.select("row.doc_id", *(f"chances.{k}" for k in KINDS), F.col("chances.toxic").alias("toxic_score"),
                          (F.col("chances.toxic") >= threshold).alias("toxic"))

@@ -62,7 +62,32 @@ def test_toxic_words_are_learned(make_docs):
     tests = make_docs(["what an idiot wrote the report", "only a zorg thinks so", "the report says you are late", None])
     chances = [r["chances"] for r in toxicity.score_toxicity(tests, model).orderBy("row.doc_id").collect()]
     assert [c["toxic"] > 0.5 for c in chances] == [True, True, False, False]
-    assert chances[0]["insult"] > 0.5 > chances[0]["contempt"]
+    assert max(chances[0]["kind_1"], chances[0]["kind_2"]) > 0.5 > min(chances[0]["kind_1"], chances[0]["kind_2"])
+
+
+def test_abuse_in_every_language_has_a_kind(make_docs):
+    # Sentences made up for the test.
+    texts = {"en": ("the report {} says you are {}", "late", "worthless", "a zorg"),
+             "de": ("der Bericht {} sagt du bist {}", "müde", "Abschaum", "ein Trottel")}
+    rows = [(t.format(i % 9, (one if i % 5 < 3 else other) if i % 3 == 0 else fine * (i % 2)), lang, int(i % 3 == 0))
+            for lang, (t, fine, one, other) in texts.items() for i in range(300)]
+    docs = make_docs([(i, t, lang, "a") for i, (t, lang, _) in enumerate(rows)])
+    docs = docs.withColumn("toxic", F.element_at(F.array(*(F.lit(x) for *_, x in rows)), (F.col("doc_id") + 1).cast("int")))
+    tests = make_docs([t.format(1, w) for t, *words in texts.values() for w in words])
+    found = toxicity.score_toxicity(tests, toxicity.train_toxicity(docs)).orderBy("row.doc_id").collect()
+    kinds = [(r["chances"]["kind_1"] > 0.5, r["chances"]["kind_2"] > 0.5) for r in found]
+    assert [any(k) for k in kinds] == [False, True, True] * 2
+
+
+def test_each_toxic_document_has_a_kind():
+    # Words made up for the test.
+    texts = ["good day", "vile day", "vile day", "mean day", "mean day", "vile day", "odd day", "gut", "übel", "übel", "fies", "fies", "übel"]
+    words = [toxicity.WordFeatures().of(t) for t in texts + ["good day", "gut"] * 20]
+    toxic = np.array([0, 1, 1, 1, 1, 1, 1, 0, 1, 1, 1, 1, 1] + [0] * 40)
+    languages = np.array(["en"] * 7 + ["de"] * 6 + ["en", "de"] * 20, object)
+    first, second = toxicity.toxic_kinds(words, toxic, languages).T
+    assert np.flatnonzero(first).tolist() == [1, 2, 5, 6, 8, 9, 12]
+    assert np.flatnonzero(second).tolist() == [3, 4, 10, 11]
 
 
 def test_likely_word_order_scores_higher(make_docs):
