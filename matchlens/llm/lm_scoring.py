@@ -27,8 +27,6 @@ _TOKENS = 128
 _ENDINGS = 32
 _REACH = 2
 _HIDDEN = 24
-# One token in so many is masked in each round of training.
-_MASKED = 8
 _BATCH = 1024
 _SCORED = 16_384
 # A chunk of documents ends when it has so many distinct words, or so many words in all.
@@ -112,41 +110,50 @@ class WindowNetwork:
     def packed(self) -> np.ndarray:
         return np.concatenate([self.inputs.ravel(), self.shift, self.outputs.ravel(), self.level])
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all tokens, given the neighbours of each masked place."""
+    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values, scores of all tokens, their exponentials and the sums of those, given the neighbours of each masked place."""
         total = self.shift + self.inputs[0][around[0]]
         for embedding, tokens in zip(self.inputs[1:], around[1:]):
             total += embedding[tokens]
         hidden = np.tanh(total)
-        scores = hidden @ self.outputs + self.level
+        scores = hidden @ self.outputs
+        scores += self.level
         scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
+        weights = np.exp(scores)
+        return hidden, scores, weights, weights.sum(axis=1)
 
     def log_probabilities(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the token at each place, seen from its neighbours only."""
         parts = [np.zeros(0, np.float32)]
         for i in range(0, len(places), _SCORED):
             now = places[i:i + _SCORED]
-            _, scores = self._forward(neighbours(tokens, now))
-            parts.append(scores[np.arange(len(now)), tokens[now]])
+            _, scores, _, sums = self._forward(neighbours(tokens, now))
+            parts.append(scores[np.arange(len(now)), tokens[now]] - np.log(sums))
         return np.concatenate(parts)
 
     def learn(self, tokens: np.ndarray, places: np.ndarray, sums: list[np.ndarray], rate: float = 0.05) -> None:
         """One adaptive gradient step for the masked places; ``sums`` are the squared slopes so far."""
         around = neighbours(tokens, places)
-        hidden, scores = self._forward(around)
-        slope = np.exp(scores)
-        slope[np.arange(len(places)), tokens[places]] -= 1
-        slope /= len(places)
+        hidden, _, slope, total = self._forward(around)
+        slope /= (total * len(places))[:, None]
+        slope[np.arange(len(places)), tokens[places]] -= np.float32(1 / len(places))
         below = (slope @ self.outputs.T) * (1 - hidden ** 2)
-        ones = np.eye(_TOKENS, dtype=np.float32)
-        slopes = [np.stack([ones[a].T @ below for a in around]), below.sum(axis=0), hidden.T @ slope, slope.sum(axis=0)]
+        slopes = [np.stack([sums_by_token(a, below) for a in around]), below.sum(axis=0), hidden.T @ slope, slope.sum(axis=0)]
         for value, g, seen in zip((self.inputs, self.shift, self.outputs, self.level), slopes, sums):
             seen += g * g
             value -= rate * g / (np.sqrt(seen) + 1e-6)
 
 
+def sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each token."""
+    order = np.argsort(tokens, kind="stable")
+    counts = np.bincount(tokens, minlength=_TOKENS)
+    used = np.flatnonzero(counts)
+    sums = np.zeros((_TOKENS, rows.shape[1]), rows.dtype)
+    sums[used] = np.add.reduceat(rows[order], (np.cumsum(counts) - counts)[used], axis=0)
+    return sums
+
+
 def neighbours(tokens: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
     return [tokens[places + d] for d in range(-_REACH, _REACH + 1) if d]
 
@@ -188,7 +195,7 @@ def pieces(tokens: pd.Series) -> Iterator[pd.Series]:
 
 
 def train_network(tokenised: DataFrame, rounds: int = 2) -> WindowNetwork:
-    """Train on all documents, with other tokens masked in each round.
+    """Train on all documents; each token is predicted in one of the rounds, drawn at random.
 
     Between rounds the networks of all partitions are averaged, weighted by
     the tokens they learned from.  Without any token the network stays as drawn.
@@ -199,11 +206,12 @@ def train_network(tokenised: DataFrame, rounds: int = 2) -> WindowNetwork:
 
         def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, random, seen = WindowNetwork.unpacked(start), np.random.default_rng(round_no), 0
+            turns = np.random.default_rng(rounds)  # the same in all rounds
             sums = [np.full(s, 1e-4, np.float32) for s in _SHAPES]
             for frame in frames:
                 for part in pieces(frame["tokens"]):
                     tokens, places, _ = joined(part)
-                    masked = places[random.random(len(places)) < 1 / _MASKED]
+                    masked = places[turns.integers(rounds, size=len(places)) == round_no]
                     random.shuffle(masked)
                     for i in range(0, len(masked), _BATCH):
                         own.learn(tokens, masked[i:i + _BATCH], sums)

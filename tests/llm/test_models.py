@@ -109,6 +109,16 @@ def test_each_word_has_its_own_probability(make_docs):
     assert len(scores) == 33
 
 
+def test_each_token_is_learned_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(bytes(range(1, 101)),), (bytes(range(101, 128)),), (b"",)], "tokens binary")
+    learned = []
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda df, function, schema: spark.createDataFrame(
+        [(int(n), w.tolist()) for f in function(iter([df.toPandas()])) for n, w in zip(f["seen"], f["weights"])], schema))
+    monkeypatch.setattr(lm_scoring.WindowNetwork, "learn", lambda self, tokens, places, sums: learned.extend(tokens[places]))
+    lm_scoring.train_network(docs)
+    assert sorted(learned) == list(range(1, 128))
+
+
 def test_mixing_reaches_target_weights(make_docs):
     docs = make_docs([(i, "x" * 10, "en", "big" if i % 10 else "small") for i in range(20_000)])
     mixed = mixing.mix_sources(docs, {"big": 1.0, "small": 1.0}).groupBy("row.source").count().collect()
