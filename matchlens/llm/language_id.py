@@ -162,9 +162,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 def keep_identified(docs: DataFrame, lowest_score: float = 0.3) -> DataFrame:
     """Drop documents whose text has no letters or whose language stays in doubt; learn from those with a ``lang``.
 
-    A text in two languages scores about a half and stays.
+    A text in two languages scores about a half and stays.  If no document has
+    a usable ``lang``, all texts with letters stay.
     """
-    found = identify_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= lowest_score)).select("row.*")
 
 

@@ -32,6 +32,11 @@ def test_only_texts_without_a_language_go(make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 100]
 
 
+def test_texts_stay_when_no_language_is_known(make_docs):
+    kept = language_id.keep_identified(make_docs([(i, t, None, "a") for i, t in enumerate(["the cat", "12 !?", "é", "", None, "漢字"])]))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 5]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     held = line_quality.document_quality(spark, sf001).where("held_out").join(labels, "doc_id")
