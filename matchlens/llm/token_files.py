@@ -65,7 +65,7 @@ def id_width(vocabulary: int) -> str:
 
 
 class ByteEncoder:
-    """Encodes texts exactly as the tokenizer file's own ``encode`` does, special tokens taken as plain text.
+    """Encodes texts exactly as the tokenizer file's own ``encode`` does, special tokens included.
 
     The tokenizer never joins a word with the space before the next word, so
     each distinct word is encoded once.  Texts with other white space before a
@@ -78,7 +78,6 @@ class ByteEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(tokenizer_file, encoding="utf-8") as f:
             self.model = Tokenizer.from_str(f.read())
-        self.model.encode_special_tokens = True
         self.width = id_width(self.model.get_vocab_size())
         self.table: dict[str, bytes] = {}
 

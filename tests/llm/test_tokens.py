@@ -25,7 +25,6 @@ def test_token_files_equal_the_library(spark, make_docs, tokenizers, scratch_dir
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(token_files.byte_tokenizer(tokenizers))
-    model.encode_special_tokens = True
     path = os.path.join(scratch_dir, "tokens")
     token_files.write_token_files(make_docs(TEXTS[::-1]), path, token_files.byte_tokenizer(tokenizers))
     found = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r["id"])
