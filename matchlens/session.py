@@ -42,6 +42,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_in_buckets(df: DataFrame, job: str, *keys: str) -> DataFrame:
+    """As ``written``, with the rows of equal ``keys`` in one bucket of files.
+
+    Joins and groupings on ``keys`` then shuffle only their other side.  There
+    are as many buckets as the session has shuffle partitions.
+    """
+    spark, name = df.sparkSession, f"matchlens_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.format("parquet").option("compression", "zstd").option("path", new_run_dir(spark, job))
+     .bucketBy(buckets, *keys).saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name only; the files stay
+    return table
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so a run never overwrites what it reads."""
     return os.path.join(shared_root(spark), "matchlens-runs", job, uuid.uuid4().hex)
