@@ -1,9 +1,9 @@
 """Byte-level BPE: every distinct word of a corpus is encoded once.
 
 Texts are cut into pre-tokens ("words") by the tokenizer's split pattern.
-Documents stand in blocks; in a block each distinct word has one row, and a
-document is the list of its words' places in the block's table.  The word rows
-of all blocks are shuffled by word, so that equal ones meet and are encoded once,
+Documents stand in blocks; in a block each distinct word is listed once, and a
+document is the list of its words' places in the block's table.  The words of
+all blocks are shuffled by checksum, so that equal ones meet and are encoded once,
 and their ids go back to the blocks, where documents are put together by place.
 """
 
@@ -15,11 +15,11 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from matchlens.session import written_in_buckets
 
 #: Split pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A block ends once it holds this many characters.
-_BLOCK_CHARS = 24_000_000
+# Stands between words; no byte of a UTF-8 text.
+_BREAK = b"\xff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -81,73 +81,99 @@ class WordTable:
         return b"".join([self._places(self.split(first)), *map(self.chunks.__getitem__, rest)])
 
 
-def _blocks(rows: DataFrame, pattern: str, block_words: int) -> DataFrame:
-    """Rows of two kinds: documents (``block, id, places``) and the words of blocks (``block, place, word``)."""
+def _blocks(rows: DataFrame, pattern: str, parts: int, block_chars: int) -> DataFrame:
+    """Rows of two kinds: documents (``block, id, places``) and words of a block (``block, part, first, words``).
+
+    A block's distinct words are dealt to ``parts`` by a checksum, so that equal
+    words of all blocks share a part; ``first`` is the place of a part's first word.
+    """
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"block long, id {kind}, places binary, place int, word string"
+    schema = f"block long, id {kind}, places binary, part int, first int, words binary"
+
+    def close(block: int, table: WordTable, ids: list[pa.Array], places: list[bytes]) -> Iterator[pa.RecordBatch]:
+        words = [w.encode() for w in table.words]
+        part = np.fromiter((crc32(w) % parts for w in words), np.int32, len(words))
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(words), "<u4")
+        place[order] = np.arange(len(words))
+        used, first = np.unique(part[order], return_index=True)
+        packs = [_BREAK.join(map(words.__getitem__, order[i:j].tolist())) for i, j in zip(first, [*first[1:], len(words)])]
+        ids = pa.chunked_array(ids).combine_chunks()
+        for n, columns in ((len(ids), {"id": ids, "places": [place[np.frombuffer(p, "<u4")].tobytes() for p in places]}),
+                           (len(packs), {"part": used, "first": first, "words": packs})):
+            types = pa.schema([("block", pa.int64()), ("id", ids.type), ("places", pa.binary()), ("part", pa.int32()),
+                               ("first", pa.int32()), ("words", pa.binary())])
+            columns["block"] = np.full(n, block)
+            yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
+                                              for f in types], schema=types)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block_rows(n: int, **columns) -> pa.RecordBatch:
-            full = {"block": pa.array(np.full(n, block)), **columns}
-            return pa.RecordBatch.from_arrays(
-                [full.get(f.name, pa.nulls(n)).cast(f.type) for f in fields], schema=fields)
-
-        def words() -> pa.RecordBatch:
-            return block_rows(len(table.words), place=pa.array(np.arange(len(table.words))), word=pa.array(list(table.words)))
-
-        block, table, chars = TaskContext.get().partitionId() << 32, WordTable(pattern), 0
+        block, table, ids, places, chars = TaskContext.get().partitionId() << 32, WordTable(pattern), [], [], 0
         for batch in batches:
-            fields = pa.schema([("block", pa.int64()), batch.schema.field("id"), ("places", pa.binary()),
-                                ("place", pa.int32()), ("word", pa.string())])
-            start, places = 0, []
+            start = 0
             for row, text in enumerate(batch.column("text").to_pylist(), 1):
                 places.append(table.add(text or ""))
                 chars += len(text or "")
-                full = len(table.words) > block_words or chars > _BLOCK_CHARS
-                if full or row == batch.num_rows:
-                    yield block_rows(len(places), id=batch.column("id")[start:row], places=pa.array(places, pa.binary()))
-                    start, places = row, []
-                if full:
-                    yield words()
-                    block, table, chars = block + 1, WordTable(pattern), 0
-        if table.words:
-            yield words()
+                if chars > block_chars or row == batch.num_rows:
+                    ids.append(batch.column("id")[start:row])
+                    start = row
+                if chars > block_chars:
+                    yield from close(block, table, ids, places)
+                    block, table, ids, places, chars = block + 1, WordTable(pattern), [], [], 0
+        if places:
+            yield from close(block, table, ids, places)
 
     return rows.mapInArrow(cut, schema)
 
 
-def _encode_words(words: DataFrame, ranks_file: str, pattern: str) -> DataFrame:
-    """Ids of each row's word; equal words are brought together and encoded once."""
+def _encode_words(packs: DataFrame, ranks_file: str, pattern: str) -> DataFrame:
+    """Packed ids of each pack's words, and how many each word has; equal words meet in one part and are encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(ranks_file, pattern)
+        part, table = None, {}
         for batch in batches:
-            runs = pc.run_end_encode(batch.column("word"))
-            ids = pa.array([array("I", i).tobytes() for i in map(encoder.encode_ordinary, runs.values.to_pylist())], pa.binary())
-            lengths = np.diff(runs.run_ends.to_numpy(), prepend=0)
+            ids, sizes = [], []
+            for now, pack in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist()):
+                if now != part:
+                    part, table = now, {}
+                words = pack.split(_BREAK)
+                for word in set(words).difference(table):
+                    table[word] = array("I", encoder.encode_ordinary(word.decode())).tobytes()
+                found = list(map(table.__getitem__, words))
+                ids.append(b"".join(found))
+                sizes.append((np.fromiter(map(len, found), "<u4", len(found)) // 4).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), ids.take(pa.array(np.repeat(np.arange(len(ids)), lengths)))],
-                ["block", "place", "ids"])
+                [batch.column("block"), batch.column("first"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
+                ["block", "first", "sizes", "ids"])
 
-    return words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, place int, ids binary")
+    return packs.repartition("part").sortWithinPartitions("part").mapInArrow(
+        encode, "block long, first int, sizes binary, ids binary")
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id",
-                     text_col: str = "text", block_words: int = 400_000) -> DataFrame:
+                     text_col: str = "text", block_chars: int = 8_000_000) -> DataFrame:
     """Encode whole texts: ``id`` and ``ids`` (packed little-endian unsigned 32-bit integers) per row.
 
     Strings of special tokens in a text are ordinary text.  A NULL text counts
     as empty and has no ids; repeated ids and rows are encoded one by one.
     ``ranks_file`` must be readable on every executor.  A block of documents ends
-    at ``block_words`` distinct words, which bounds the memory of a task.
+    at ``block_chars`` characters, which bounds the memory of a task.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    blocks = written_in_buckets(_blocks(rows, pattern, block_words), "byte-bpe", "block")
-    words = _encode_words(blocks.where("word IS NOT NULL").select("block", "place", "word"), ranks_file, pattern)
-
-    def put_together(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
-        table = np.empty(found.num_rows, object)
-        table[found.column("place").to_numpy()] = found.column("ids").to_pylist()
-        ids = [b"".join(table[np.frombuffer(p, "<u4")]) for p in texts.column("places").to_pylist()]
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = written_in_buckets(_blocks(rows, pattern, parts, block_chars), "byte-bpe", "block")
+    words = _encode_words(blocks.where("words IS NOT NULL").select("block", "part", "first", "words"), ranks_file, pattern)
+
+    def put_together(key: tuple, texts: pa.Table, packs: pa.Table) -> pa.Table:
+        packs = packs.sort_by("first")
+        flat = np.frombuffer(b"".join(packs.column("ids").to_pylist()), "<u4")
+        size = np.frombuffer(b"".join(packs.column("sizes").to_pylist()), "<u4").astype(np.int64)
+        start = np.cumsum(size) - size
+        ids = []
+        for places in texts.column("places").to_pylist():
+            words = np.frombuffer(places, "<u4")
+            n = size[words]
+            ids.append(flat[np.repeat(start[words] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes())
         return pa.table([texts.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     texts = blocks.where("places IS NOT NULL").select("block", "id", "places")

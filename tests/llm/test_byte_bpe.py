@@ -21,7 +21,7 @@ def test_ids_equal_the_library(make_docs, tokenizers):
     texts = [*ODD_TEXTS, *made_up_texts(3000)]
     ranks = byte_bpe.rank_file(tokenizers)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
-    encoded = byte_bpe.encode_documents(make_docs(texts), ranks, block_words=300)
+    encoded = byte_bpe.encode_documents(make_docs(texts), ranks, block_chars=3000)
     found = {r["id"]: r for r in encoded.withColumn("decoded", byte_bpe.decode_ids("ids", ranks)).collect()}
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
@@ -32,4 +32,4 @@ def test_ids_equal_the_library(make_docs, tokenizers):
 def test_stored_blocks_are_not_shuffled_again(make_docs, tokenizers):
     encoded = byte_bpe.encode_documents(make_docs(["one two", "two three"]), byte_bpe.rank_file(tokenizers))
     plan = encoded._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(word") == 1 and plan.count("Exchange hashpartitioning(block") == 1
+    assert plan.count("Exchange hashpartitioning(part") == 1 and plan.count("Exchange hashpartitioning(block") == 1
