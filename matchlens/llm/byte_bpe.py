@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.token_files import id_width
 from matchlens.session import written_in_buckets
 
 #: Split pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
@@ -52,6 +53,12 @@ def token_bytes(ranks_file: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(ranks_file).items()}
 
 
+def end_mark(ranks_file: str) -> tuple[str, int]:
+    """An unused id that ends a word, and the type code of the narrowest array that holds it and all others."""
+    end = max(token_bytes(ranks_file)) + 1
+    return id_width(end + 1), end
+
+
 class WordTable:
     """The distinct words of one block and their places in it."""
 
@@ -127,27 +134,23 @@ def _blocks(rows: DataFrame, pattern: str, parts: int, block_chars: int) -> Data
 
 
 def _encode_words(packs: DataFrame, ranks_file: str, pattern: str) -> DataFrame:
-    """Packed ids of each pack's words, and how many each word has; equal words meet in one part and are encoded once."""
+    """Ids of each pack's words, an end mark after every word; equal words meet in one part and are encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(ranks_file, pattern)
+        encoder, (width, end) = word_encoder(ranks_file, pattern), end_mark(ranks_file)
         part, table = None, {}
         for batch in batches:
-            ids, sizes = [], []
+            ids = []
             for now, pack in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist()):
                 if now != part:
                     part, table = now, {}
                 words = pack.split(_BREAK)
                 for word in set(words).difference(table):
-                    table[word] = array("I", encoder.encode_ordinary(word.decode())).tobytes()
-                found = list(map(table.__getitem__, words))
-                ids.append(b"".join(found))
-                sizes.append((np.fromiter(map(len, found), "<u4", len(found)) // 4).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("first"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
-                ["block", "first", "sizes", "ids"])
+                    table[word] = array(width, [*encoder.encode_ordinary(word.decode()), end]).tobytes()
+                ids.append(b"".join(map(table.__getitem__, words)))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("first"), pa.array(ids, pa.binary())],
+                                             ["block", "first", "ids"])
 
-    return packs.repartition("part").sortWithinPartitions("part").mapInArrow(
-        encode, "block long, first int, sizes binary, ids binary")
+    return packs.repartition("part").sortWithinPartitions("part").mapInArrow(encode, "block long, first int, ids binary")
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id",
@@ -165,10 +168,11 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATT
     words = _encode_words(blocks.where("words IS NOT NULL").select("block", "part", "first", "words"), ranks_file, pattern)
 
     def put_together(key: tuple, texts: pa.Table, packs: pa.Table) -> pa.Table:
-        packs = packs.sort_by("first")
-        flat = np.frombuffer(b"".join(packs.column("ids").to_pylist()), "<u4")
-        size = np.frombuffer(b"".join(packs.column("sizes").to_pylist()), "<u4").astype(np.int64)
-        start = np.cumsum(size) - size
+        width, end = end_mark(ranks_file)
+        flat = np.frombuffer(b"".join(packs.sort_by("first").column("ids").to_pylist()), width)
+        ends = np.flatnonzero(flat == end)
+        size = np.diff(ends, prepend=-1) - 1
+        flat, start = flat.astype("<u4"), ends - size
         ids = []
         for places in texts.column("places").to_pylist():
             words = np.frombuffer(places, "<u4")
