@@ -180,7 +180,8 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, id_co
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     blocks = written_in_buckets(_aligned_blocks(rows, tokenizer_file, model_file, block_chars), "token-alignment", "block")
     links = blocks.where("place IS NOT NULL").select("block", "place", "a", "b", "n")
-    counted = links.join(link_counts(links), ["a", "b"]).select("block", "place", "count", "best")
+    counted = links.join(link_counts(links), ["a", "b"]).select(
+        F.col("block").alias("of_block"), "place", "count", "best")
 
     def total(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
         order = np.argsort(found.column("place").to_numpy())
@@ -195,7 +196,7 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, id_co
 
     texts = blocks.where("links IS NOT NULL").select("block", "id", "n_a", "n_b", "n_groups", "groups", "links")
     kind = rows.schema["id"].dataType.simpleString()
-    return texts.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(counted.groupBy("of_block")).applyInArrow(
         total, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
