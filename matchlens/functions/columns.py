@@ -51,6 +51,18 @@ def game_clock(seconds: str | Column) -> Column:
     )
 
 
+def is_json_value(text: str | Column, opening: str) -> Column:
+    """Whether a text is one whole JSON value that starts with ``opening``, a bracket or brace; never NULL.
+
+    Spark's JSON functions stop at the end of a value and ignore what follows.
+    Inside a longer array stray text shows: it changes the number of elements.
+    """
+    t = _c(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    return F.coalesce(F.ltrim(t, F.lit(" \t\r\n")).startswith(opening) & alone & followed, F.lit(False))
+
+
 def strip_prefix(c: str | Column, prefix: str) -> Column:
     """Remove one leading ``prefix`` (literal text)."""
     col = _c(c)

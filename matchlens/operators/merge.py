@@ -343,9 +343,9 @@ def merge_second_seats(match_players: DataFrame, secondary_stats: DataFrame) ->
 
 
 def merge_second_matches(game_matches: DataFrame, secondary_stats: DataFrame, source: str = "stratz") -> DataFrame:
-    """Next matches: missing values and matches come from the second source, the most common value of its seats."""
+    """Next matches: missing values and matches come from the second source, from the lowest seat that has a value."""
     second = secondary_stats.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(
-        *[F.mode(c, True).alias(f"_{c}") for c in _SECOND_MATCH])
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("player_slot"))).alias(f"_{c}") for c in _SECOND_MATCH])
     joined = game_matches.withColumn("_known", F.lit(True)).join(second, "match_id", "full_outer")
     filled = {c: F.coalesce(F.col(c), F.col(f"_{c}")) for c in _SECOND_MATCH}
     for column, value in (("source", source), ("parse_status", "unparsed")):

@@ -8,11 +8,9 @@ account through every later grouping.
 
 Co-presence conditions ("all of these accounts on my team") and hero presence
 conditions ("any of these heroes against me") look at the other seats of the
-same match.  A match has at most ten seats, so the roster of a match is
-gathered once per match with a window partitioned by ``match_id`` and the
-conditions are evaluated on that small array with higher-order functions.  No
-pair of seats is ever materialised, and the partitioning by ``match_id`` from
-the join with the match table is reused by the window.
+same match.  Only seats with a listed account or hero are read for them; they
+are gathered per match and side and joined to my seats, so no pair of seats is
+ever made.
 """
 
 from __future__ import annotations
@@ -50,7 +48,7 @@ def _ids(values: Iterable | None) -> tuple:
 class MatchFilter:
     """The predicates of a selection.  An empty list, ``None`` or ``False`` adds none.
 
-    ``accounts`` pins "me": ``None`` means every named account.  Bounds are
+    ``accounts`` pins "me"; without it every named account is selected.  Bounds are
     inclusive and a bound of 0 is a real bound.  A NULL column value fails
     every predicate on that column.
     """
@@ -100,10 +98,10 @@ def _ts(value) -> Column:
 def seat_predicate(f: MatchFilter) -> Column:
     """Predicates on my own seat (pushed down to the seat scan)."""
     p = F.lit(True)
-    if f.accounts is None:
-        p = p & is_named("account_id")
-    else:
+    if f.accounts:
         p = p & F.col("account_id").isin(list(f.accounts))
+    else:
+        p = p & is_named("account_id")
     if f.hero_ids:
         p = p & F.col("hero_id").isin(list(f.hero_ids))
     if f.party_sizes:

@@ -260,7 +260,7 @@ def evaluate_views(match_players: DataFrame, game_matches: DataFrame,
         raise ValueError("at least one view is needed")
     pins = [v.accounts for v in views.values()]
     seats = match_players.select("match_id", *SEAT_COLUMNS)
-    if all(p is not None for p in pins):
+    if all(pins):
         wanted = sorted({int(a) for p in pins for a in p})
         seat_scope = F.col("account_id").isin(wanted)
     else:

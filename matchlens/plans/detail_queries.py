@@ -20,7 +20,7 @@ from matchlens.operators import merge, normalize
 from matchlens.session import new_run_dir, use_utc, written
 from matchlens.sources import constants as const
 from matchlens.sources import details as det
-from matchlens.sources.tables import Tables, align, table_path, write_table
+from matchlens.sources.tables import Tables, align, table_path, write_table, write_version
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,13 +141,14 @@ def enrich_report(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF)
 
 
 def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
-               out_dir: str | None = None, current: Mapping[str, str] | None = None) -> DataFrame:
+               out_dir: str | None = None, current: Mapping[str, str] | None = None, buckets: int = 0) -> DataFrame:
     """Load landed documents: quarantine, next matches and seats, replaced child tables; return the report.
 
     The parsed, judged documents are written once and every output reads
     that copy, so the payloads are parsed a single time and lineage is cut.
     A document loads wholly or not at all, and rerunning over the same input
-    yields the same tables.
+    yields the same tables.  With ``buckets``, matches and seats are written in
+    that many buckets; read from such a version, they are merged without a shuffle.
     """
     use_utc(spark)
     t = Tables(spark, base_dir, current)
@@ -156,8 +157,8 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     write_table(docs.where(~F.col("accepted")).select("match_id", "fetched_at", "payload", "reason"),
                 table_path(out, "detail_quarantine"))
     classified = merge.classify_documents(docs, t.game_matches, as_of)
-    write_table(merge.merge_match_details(t.game_matches, classified), table_path(out, "game_matches"))
-    write_table(merge.upsert_seats(t.match_players, docs), table_path(out, "match_players"))
+    write_version(merge.merge_match_details(t.game_matches, classified), "game_matches", table_path(out, "game_matches", buckets))
+    write_version(merge.upsert_seats(t.match_players, docs), "match_players", table_path(out, "match_players", buckets))
     latest = det.latest_parsed(docs)
     replaced = latest.select("match_id")
     for name, build in CHILD_TABLES.items():

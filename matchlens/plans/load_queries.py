@@ -19,7 +19,8 @@ from matchlens.session import new_run_dir, use_utc
 from matchlens.sources import constants as const
 from matchlens.sources import outcomes as oc
 from matchlens.sources import summaries as sm
-from matchlens.sources.tables import Tables, read_if_exists, table_path, write_table
+from matchlens.sources.tables import (KEYS, Tables, read_if_exists, read_path, table_path, write_table,
+                                      write_version)
 
 
 def _summaries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,25 +31,36 @@ def _summaries(spark: SparkSession, base_dir: str) -> DataFrame:
 class _Run:
     """Tables of one job in one folder, each written once for the same input.
 
-    Beside each finished table stands a checksum of the input it covers.  A run
-    into the same folder over the same input goes on at the first unfinished
-    table; over other input it writes every table anew.
+    In a folder that the caller names, a list of the input files stands beside
+    each finished table.  A run into the same folder over the same files goes on
+    at the first unfinished table; over other files it writes every table anew.
+    With ``buckets``, keyed tables are written in that many buckets.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, inputs: list[DataFrame], parameters: object = None):
-        sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in inputs]
-        self.spark, self.out_dir, self.covers = spark, out_dir, repr(([tuple(s) for s in sums], str(parameters)))
+    def __init__(self, spark: SparkSession, job: str, out_dir: str | None, inputs: list[DataFrame],
+                 parameters: object = None, buckets: int = 0):
+        self.spark, self.out_dir, self.buckets = spark, out_dir or new_run_dir(spark, job), buckets
+        self.covers = out_dir and repr(([_files(df) for df in inputs], str(parameters), buckets))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        path, mark = table_path(self.out_dir, name), os.path.join(self.out_dir, "_covered", name)
+        path = table_path(self.out_dir, name, self.buckets if name in KEYS else 0)
+        if not self.covers:
+            return write_version(df, name, path)
+        mark = os.path.join(self.out_dir, "_covered", name)
         done = read_if_exists(self.spark, mark, "covers string")
         if done is not None and [r["covers"] for r in done.collect()] == [self.covers]:
-            return self.spark.read.schema(df.schema).parquet(path)
-        written = write_table(df, path)
+            return read_path(self.spark, name, path) if name in KEYS else self.spark.read.schema(df.schema).parquet(path)
+        written = write_version(df, name, path)
         self.spark.range(1).select(F.lit(self.covers).alias("covers")).write.mode("overwrite").parquet(mark)
         return written
 
 
+def _files(table: DataFrame) -> tuple:
+    """Number and checksum of a table's files by name, size and time; no row is read."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 # ------------------------------------------------------------ match lists
 
 def summary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +119,7 @@ def mark_tracked(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
 
 
 def seed_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
-             out_dir: str | None = None, current: Mapping[str, str] | None = None) -> DataFrame:
+             out_dir: str | None = None, current: Mapping[str, str] | None = None, buckets: int = 0) -> DataFrame:
     """Backfill: players, matches, seats and cursors from all landed pages; returns the next seats.
 
     Every output is a function of the inputs alone, so a rerun changes
@@ -115,8 +127,8 @@ def seed_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     table it had not finished.
     """
     t = Tables(spark, base_dir, current)
-    run = _Run(spark, out_dir or new_run_dir(spark, "seed_job"),
-               [t.summary_pages, t.game_matches, t.match_players, t.players, t.ingest_cursors], as_of)
+    run = _Run(spark, "seed_job", out_dir,
+               [t.summary_pages, t.game_matches, t.match_players, t.players, t.ingest_cursors], as_of, buckets)
     summaries = run.write(_summaries(spark, base_dir), "_accepted_summaries")
     run.write(merge.mark_tracked(t.players, t.summary_pages, as_of), "players")
     run.write(merge.load_summary_matches(t.game_matches, summaries), "game_matches")
@@ -133,7 +145,7 @@ def refresh_job(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     Cursors are not moved.
     """
     t = Tables(spark, base_dir)
-    run = _Run(spark, out_dir or new_run_dir(spark, "refresh_job"),
+    run = _Run(spark, "refresh_job", out_dir,
                [t.summary_pages, t.game_matches, t.match_players, t.players])
     summaries = run.write(_summaries(spark, base_dir), "_accepted_summaries")
     new = merge.new_match_summaries(summaries, t.match_players)
@@ -184,10 +196,11 @@ def outcome_tag_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_backfill_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
-                         out_dir: str | None = None, current: Mapping[str, str] | None = None) -> DataFrame:
+                         out_dir: str | None = None, current: Mapping[str, str] | None = None,
+                         buckets: int = 0) -> DataFrame:
     """Apply landed outcome answers to stored matches and return the counts."""
     t = Tables(spark, base_dir, current)
-    run = _Run(spark, out_dir or new_run_dir(spark, "outcome_backfill_job"), [t.outcome_tags, t.game_matches], as_of)
+    run = _Run(spark, "outcome_backfill_job", out_dir, [t.outcome_tags, t.game_matches], as_of, buckets)
     answers = _answers(spark, base_dir)
     run.write(merge.merge_outcomes(t.game_matches, answers, as_of), "game_matches")
     return run.write(oc.tag_report(answers), "outcome_tag_report")

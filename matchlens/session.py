@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Calendar days, hours and weekdays are UTC throughout.
 UTC = "UTC"
@@ -42,21 +44,44 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def written_in_buckets(df: DataFrame, job: str, *keys: str) -> DataFrame:
-    """As ``written``, with the rows of equal ``keys`` in one bucket of files.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write ``df`` to a fresh ``path`` with the rows of equal ``keys`` in one of ``buckets`` sets of files.
 
-    Joins and groupings on ``keys`` then shuffle only their other side.  There
-    are as many buckets as the session has shuffle partitions.
+    Joins and groupings of the returned table on ``keys`` shuffle only their
+    other side.
     """
-    spark, name = df.sparkSession, f"matchlens_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.format("parquet").option("compression", "zstd").option("path", new_run_dir(spark, job))
+    name = f"matchlens_{uuid.uuid4().hex}"
+    (df.write.format("parquet").option("compression", "zstd").option("path", path)
      .bucketBy(buckets, *keys).saveAsTable(name))
+    return _without_name(df.sparkSession, name)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int) -> DataFrame:
+    """The table that ``write_buckets`` wrote to ``path``, in this or another session."""
+    name = f"matchlens_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS "
+              f"LOCATION '{place}'")
+    return _without_name(spark, name)
+
+
+def _without_name(spark: SparkSession, name: str) -> DataFrame:
+    """A table of the catalogue as a DataFrame; its name goes, its files stay."""
     table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # the name only; the files stay
+    spark.sql(f"DROP TABLE {name}")
     return table
 
 
+def written_in_buckets(df: DataFrame, job: str, *keys: str) -> DataFrame:
+    """As ``written``, in as many buckets of ``keys`` as the session has shuffle partitions."""
+    return write_buckets(df, new_run_dir(df.sparkSession, job), keys, shuffle_partitions(df.sparkSession))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so a run never overwrites what it reads."""
     return os.path.join(shared_root(spark), "matchlens-runs", job, uuid.uuid4().hex)

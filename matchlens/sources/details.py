@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens import schemas
+from matchlens.functions.columns import is_json_value
 
 
 def distinct_landed(detail_docs: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def parse_documents(landed: DataFrame) -> DataFrame:
     ``duplicate_key`` (two players in one slot, or two picks with one order).
     A NULL payload (match not found) is accepted.
     """
-    # Stray text after the object breaks the array around it; a mistyped value does not, and reads as NULL.
-    whole = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    # A mistyped value does not make a document unreadable; it reads as NULL.
+    whole = is_json_value("payload", "{")
     # A filter on the verdict must not move below this step, or each of its terms parses the payload again;
     # Spark moves no filter past a row number.
     return with_verdict(landed.select("*", F.from_json("payload", schemas.DETAIL).alias("doc"), whole.alias("_whole"),
@@ -58,7 +59,6 @@ def parse_documents(landed: DataFrame) -> DataFrame:
 def with_verdict(parsed: DataFrame) -> DataFrame:
     d = F.col("doc")
     players, picks = d["players"], d["picks_bans"]
-    is_object = F.col("payload").rlike(r"^\s*\{") & F.col("_whole")
     null_key = (F.coalesce(F.exists(players, lambda p: p["player_slot"].isNull()), F.lit(False))
                 | F.coalesce(F.exists(picks, lambda p: p["order"].isNull()), F.lit(False)))
     dup_key = (F.coalesce(F.size(F.array_distinct(F.transform(players, lambda p: p["player_slot"])))
@@ -66,7 +66,7 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
                | F.coalesce(F.size(F.array_distinct(F.transform(picks, lambda p: p["order"])))
                             < F.size(picks), F.lit(False)))
     reason = (F.when(F.col("payload").isNull(), F.lit(None))
-              .when(~F.coalesce(is_object, F.lit(False)), "unreadable")
+              .when(~F.col("_whole"), "unreadable")
               .when(~d["match_id"].eqNullSafe(F.col("match_id")), "id_mismatch")
               .when(null_key, "null_key")
               .when(dup_key, "duplicate_key"))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens import schemas
+from matchlens.functions.columns import is_json_value
 
 _PAGE_SCHEMA = T.ArrayType(schemas.SUMMARY)
 SUMMARY_FIELDS = [f.name for f in schemas.SUMMARY.fields]
 
 
 def distinct_pages(summary_pages: DataFrame) -> DataFrame:
-    """Landed pages with exact copies removed (rows identical in all columns count once)."""
+    """Landed pages with exact copies removed; ``copies`` is the number of all landed rows of the run and page."""
     rows = summary_pages.select(
         "fetched_at", "account_id", "run_id", "page_no", "payload",
         F.md5(F.coalesce(F.col("payload"), F.lit(""))).alias("_digest"),
@@ -31,6 +32,7 @@ def distinct_pages(summary_pages: DataFrame) -> DataFrame:
     same = F.lit(True)
     for c in order:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    rows = rows.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("run_id", "page_no")))
     flagged = rows.withColumn("_keep", (F.row_number().over(w) == 1) | ~F.coalesce(same, F.lit(False)))
     return flagged.where(F.col("_keep")).drop("_keep", "_no_payload")
 
@@ -40,23 +42,21 @@ def audit_pages(summary_pages: DataFrame) -> DataFrame:
 
     Status is ``accepted``, ``empty``, ``unreadable`` (not a JSON array),
     ``not_older`` or ``after_stop``.  Of several copies of one page number
-    the earliest landed one counts; ``copies`` counts the distinct copies.
+    the earliest landed one counts.  Elements that are no summaries count in
+    ``n_summaries`` but give no rows.
     """
-    pages = distinct_pages(summary_pages)
-    by_page = Window.partitionBy("run_id", "page_no")
     first_copy = Window.partitionBy("run_id", "page_no").orderBy("fetched_at", "_digest")
-    pages = (pages.withColumn("copies", F.count(F.lit(1)).over(by_page))
-             .withColumn("_copy", F.row_number().over(first_copy)))
+    pages = distinct_pages(summary_pages).withColumn("_copy", F.row_number().over(first_copy))
     chosen = pages.where(F.col("_copy") == 1).drop("_copy")
-    parsed = F.from_json("payload", _PAGE_SCHEMA)
-    chosen = chosen.withColumn("summaries", F.when(F.col("payload").rlike(r"^\s*\["), parsed))
+    chosen = chosen.withColumn("n_summaries", F.when(is_json_value("payload", "["), F.json_array_length("payload")))
+    chosen = chosen.withColumn("summaries", F.when(F.col("n_summaries").isNotNull(), F.from_json("payload", _PAGE_SCHEMA)))
     lowest = F.array_min(F.transform("summaries", lambda s: s["match_id"]))
     chosen = chosen.withColumn("lowest", lowest)
     run = Window.partitionBy("run_id").orderBy("page_no")
     prev_lowest = F.lag("lowest").over(run)
     has_prev = F.row_number().over(run) > 1
-    reason = (F.when(F.col("summaries").isNull(), "unreadable")
-              .when(F.size("summaries") == 0, "empty")
+    reason = (F.when(F.col("n_summaries").isNull(), "unreadable")
+              .when(F.col("n_summaries") == 0, "empty")
               .when(has_prev & ~F.coalesce(F.col("lowest") < prev_lowest, F.lit(False)), "not_older"))
     judged = chosen.withColumn("_reason", reason)
     earlier_fail = F.max(F.col("_reason").isNotNull().cast("int")).over(
@@ -68,9 +68,7 @@ def audit_pages(summary_pages: DataFrame) -> DataFrame:
 
 def page_report(audited: DataFrame) -> DataFrame:
     """One row per distinct (run, page): account, copies, number of summaries and status."""
-    return audited.select("run_id", "page_no", "account_id", "copies",
-                          F.size("summaries").alias("n_summaries"), "status").withColumn(
-        "n_summaries", F.when(F.col("n_summaries") >= 0, F.col("n_summaries")).cast("int"))
+    return audited.select("run_id", "page_no", "account_id", "copies", "n_summaries", "status")
 
 
 SUMMARY_ROW_COLUMNS = [

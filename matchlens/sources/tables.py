@@ -4,21 +4,44 @@ A table is a Parquet folder (or file) named ``<name>.parquet`` under a base
 folder.  Reads declare the current schema, so files written before a column
 existed read that column as NULL; writes go to a new folder and are read back,
 which also cuts the lineage of the plan that produced them.
+
+Large tables that merges replace again and again can stand in buckets of their
+key.  The number of buckets is part of the folder's name
+(``<name>.64-buckets.parquet``), so a later session reads them as buckets too,
+and a merge shuffles only the rows that arrive.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import schemas
+from matchlens.session import read_buckets, write_buckets
+
+#: Keys of the stored tables that merges keep up to date.
+KEYS = {"game_matches": ["match_id"], "match_players": ["match_id", "player_slot"], "players": ["account_id"],
+        "ingest_cursors": ["account_id", "source"]}
+
+
+def table_path(base_dir: str, name: str, buckets: int = 0) -> str:
+    return os.path.join(base_dir, f"{name}.{buckets}-buckets.parquet" if buckets else f"{name}.parquet")
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return os.path.join(base_dir, f"{name}.parquet")
+def buckets_of(path: str) -> int:
+    """The number of buckets that a table's folder holds, 0 for a plain table."""
+    found = re.search(r"\.(\d+)-buckets\.parquet$", path)
+    return int(found[1]) if found else 0
+
+
+def read_path(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Scan a version of a stored table, in buckets if its folder's name says so."""
+    schema, buckets = schemas.STORED_TABLES[name], buckets_of(path)
+    return read_buckets(spark, path, schema, KEYS[name], buckets) if buckets else spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,7 +80,7 @@ class Tables:
         if name.startswith("_") or name not in schemas.STORED_TABLES:
             raise AttributeError(name)
         if name in self.current:
-            return self.spark.read.schema(schemas.STORED_TABLES[name]).parquet(self.current[name])
+            return read_path(self.spark, name, self.current[name])
         return read_table(self.spark, self.base_dir, name)
 
 
@@ -70,6 +93,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_version(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write a version of a stored table to a fresh ``path``, in buckets if the folder's name says so."""
+    buckets = buckets_of(path)
+    return write_buckets(df, path, KEYS[name], buckets) if buckets else write_table(df, path)
+
+
 def align(df: DataFrame, schema) -> DataFrame:
     """Project ``df`` onto ``schema``: its columns in order and type; missing ones NULL."""
     from pyspark.sql import functions as F

@@ -15,6 +15,7 @@ from matchlens.functions.ranking import global_position
 from matchlens.operators import insights, merge, models
 from matchlens.plans import detail_queries, insight_queries, load_queries, sync
 from matchlens.sources import details as det
+from matchlens.sources import summaries as sm
 from matchlens.sources.tables import Tables, align, table_path
 from matchlens.streaming import digests
 
@@ -31,14 +32,28 @@ def _equal(a, b):
 
 def test_a_mistyped_value_reads_as_null_and_stray_text_is_rejected(spark):
     texts = ['{"match_id": 1, "version": 2, "players": [{"player_slot": 0, "kills": "5", "deaths": 4}]}',
-             '{"match_id": 2} trailing', '{"match_id": 3', '[{"match_id": 4}]', '{"match_id": 5}, {"match_id": 5}', "", " {} "]
+             '{"match_id": 2} trailing', '{"match_id": 3', '[{"match_id": 4}]', '{"match_id": 5}, {"match_id": 5}', "", " {} ",
+             '{"match_id": 8}] text', '{"match_id": 9}} text', '{"match_id": 10},0] text', '\n{"match_id": 11}\n']
     docs = det.landed_documents(spark.createDataFrame([(T0, i + 1, True, t) for i, t in enumerate(texts)], schemas.DETAIL_DOCS))
     assert {r["match_id"]: r["reason"] for r in docs.collect()} == {
-        1: None, **dict.fromkeys(range(2, 7), "unreadable"), 7: "id_mismatch"}
+        1: None, **dict.fromkeys([*range(2, 7), 8, 9, 10], "unreadable"), 7: "id_mismatch", 11: None}
     kept = det.doc_players(det.latest_parsed(docs)).select("p.player_slot", "p.kills", "p.deaths").collect()
     assert [tuple(r) for r in kept] == [(0, None, 4)]
 
 
+def test_pages_are_arrays_and_nothing_else(spark):
+    page = '[{"match_id": 5, "player_slot": 1}]'
+    texts = [page, page + " text", "[1, 2]", "[]", " [] ", '{"match_id": 5}', None, page + "]"]
+    rows = [(T0, 7, f"run{i}", 0, t) for i, t in enumerate(texts)]
+    later = [(T0 + dt.timedelta(1), 7, "run0", 0, page)] * 2
+    audited = sm.audit_pages(spark.createDataFrame([*rows, *later], schemas.SUMMARY_PAGES))
+    found = {r["run_id"]: (r["status"], r["n_summaries"], r["copies"]) for r in sm.page_report(audited).collect()}
+    assert [found[f"run{i}"] for i in range(8)] == [
+        ("accepted", 1, 3), ("unreadable", None, 1), ("accepted", 2, 1), ("empty", 0, 1), ("empty", 0, 1),
+        *[("unreadable", None, 1)] * 3]
+    assert [r["match_id"] for r in sm.summary_rows(audited).collect() if r["run_id"] != "run2"] == [5]
+
+
 def test_long_chains_of_accounts_are_one_cluster(spark):
     chain = [(i, i + 1) for i in range(130)] + [(500, 501), (501, 500), (600, 600), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
@@ -123,6 +138,7 @@ def test_second_source_fills_gaps_only(spark):
                    schemas.SECONDARY_STATS)
     found = merge.merge_second_seats(seats, second).select("match_id", "player_slot", "account_id", "kills", "imp", "is_radiant")
     assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 10, 5, 2.0, None), (1, 128, 12, 3, None, False), (2, 130, 13, 1, 1.0, False)]
+    second = second.unionByName(second.where("player_slot = 130").withColumn("player_slot", F.lit(3)).withColumn("radiant_win", F.lit(None).cast("boolean")))
     matches = align(spark.createDataFrame([(1, None, "parsed")], "match_id long, radiant_win boolean, parse_status string"), schemas.GAME_MATCHES)
     found = merge.merge_second_matches(matches, second).select("match_id", "radiant_win", "parse_status")
     assert sorted(tuple(r) for r in found.collect()) == [(1, True, "parsed"), (2, False, "unparsed")]
