@@ -168,6 +168,11 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     return write_table(report, table_path(out, "enrich_report"))
 
 
+def parsed_matches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The matches whose documents a finished ``enrich_job`` applied from ``out_dir``."""
+    return spark.read.parquet(os.path.join(out_dir, "_parsed_documents.parquet")).where("parsed").select("match_id").distinct()
+
+
 # --------------------------------------------------------------- constants
 
 def hero_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

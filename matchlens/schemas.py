@@ -91,6 +91,13 @@ SECONDARY_STATS = _struct(
     ("imp", T.FloatType()), ("facet_id", I), ("start_time", TS), ("duration", I), ("game_mode", I), ("lobby_type", I),
     ("radiant_win", B))
 
+# Sums and counts behind each average of a player's totals.
+_SUMS = [("games", L), ("wins", L)] + [
+    field for c in ("kills", "deaths", "assists", "gpm", "xpm", "imp") for field in ((f"sum_{c}", T.DecimalType(38, 6)), (f"n_{c}", L))]
+PLAYER_TOTALS = _struct(("me_account_id", L), *_SUMS, ("first_match", TS), ("last_match", TS))
+PLAYER_HERO_TOTALS = _struct(("me_account_id", L), ("hero_id", I), *_SUMS)
+PLAYER_DAY_TOTALS = _struct(("me_account_id", L), ("day", T.DateType()), *_SUMS)
+
 STORED_TABLES = {
     "game_matches": GAME_MATCHES,
     "match_players": MATCH_PLAYERS,
@@ -111,6 +118,9 @@ STORED_TABLES = {
     "heroes": HEROES,
     "items": ITEMS,
     "abilities": ABILITIES,
+    "player_totals": PLAYER_TOTALS,
+    "player_hero_totals": PLAYER_HERO_TOTALS,
+    "player_day_totals": PLAYER_DAY_TOTALS,
 }
 
 # ------------------------------------------------------------- landed payloads
