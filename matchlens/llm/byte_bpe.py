@@ -29,6 +29,8 @@ from matchlens.session import written_in_buckets
 
 #: Split pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts that are Python strings at a time.
+_TEXTS = 256
 # Stands between words; no byte of a UTF-8 text.
 _BREAK = b"\xff"
 
@@ -118,7 +120,8 @@ def _blocks(rows: DataFrame, pattern: str, parts: int, block_chars: int) -> Data
         block, table, ids, places, chars = TaskContext.get().partitionId() << 32, WordTable(pattern), [], [], 0
         for batch in batches:
             start = 0
-            for row, text in enumerate(batch.column("text").to_pylist(), 1):
+            texts = (t for i in range(0, batch.num_rows, _TEXTS) for t in batch.column("text").slice(i, _TEXTS).to_pylist())
+            for row, text in enumerate(texts, 1):
                 places.append(table.add(text or ""))
                 chars += len(text or "")
                 if chars > block_chars or row == batch.num_rows:
