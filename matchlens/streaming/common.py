@@ -12,7 +12,6 @@ load whatever the trigger boundaries.
 from __future__ import annotations
 
 import os
-import time
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,11 +32,11 @@ def log_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "_landed", name)
 
 
-def append_batch(df: DataFrame, batch_id: int, out_dir: str, name: str) -> None:
-    """Store one micro-batch in the landed log; replaying the same batch id rewrites the same partition."""
+def append_batch(df: DataFrame, batch_id: int, out_dir: str, name: str, *folders: str) -> None:
+    """Store rows of one micro-batch in a log; replaying the same batch id rewrites the same partition."""
     (df.withColumn("_batch", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(log_path(out_dir, name)))
+     .partitionBy("_batch", *folders).parquet(log_path(out_dir, name)))
 
 
 def read_log(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
@@ -86,7 +85,8 @@ class BucketStore:
         return self._latest() is None
 
     def replace(self, tables: dict[str, DataFrame], buckets: list[int]) -> None:
-        version = int(time.time() * 1000)
+        latest = self._latest()
+        version = 1 + (0 if latest is None else latest.agg(F.max("_version")).first()[0])
         for name, df in tables.items():
             (df.withColumn("_version", F.lit(version)).withColumn("_bucket", self.bucket())
              .write.mode("append").partitionBy("_version", "_bucket").parquet(table_path(self.out_dir, name)))

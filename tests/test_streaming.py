@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from matchlens import schemas
 from matchlens.operators import merge
 from matchlens.sources import summaries as sm
 from matchlens.sources.tables import Tables, table_path
@@ -40,10 +43,36 @@ def test_summary_stream_with_restart_equals_batch(spark, sf0001, scratch_dir):
     t = Tables(spark, sf0001)
     want = merge.load_summary_seats(t.match_players, sm.accepted_summaries(t.summary_pages))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    loaded = summary_stream.loaded_tables(spark, base, out)
+    summaries = sm.accepted_summaries(t.summary_pages)
+    for name, table in (("game_matches", merge.load_summary_matches(t.game_matches, summaries)),
+                        ("ingest_cursors", merge.advance_cursors(t.ingest_cursors, summaries))):
+        assert loaded[name].exceptAll(table).count() == 0 and table.exceptAll(loaded[name]).count() == 0, name
     again = summary_stream.incremental_summary_load(spark, base, out_dir=out)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
+def test_a_late_page_changes_its_run_and_matches_only(spark, scratch_dir):
+    """Made-up pages: run b's page 1 lands last and repeats page 0, so page 2 no longer counts."""
+    base, out, when = os.path.join(scratch_dir, "base"), os.path.join(scratch_dir, "out"), dt.datetime(2024, 5, 1)
+    for name in ("game_matches", "match_players", "ingest_cursors"):
+        spark.createDataFrame([], schemas.STORED_TABLES[name]).write.parquet(table_path(base, name))
+
+    def load(*pages):
+        rows = [(when + dt.timedelta(hours=hour), 7, run, page, json.dumps([{"match_id": m, "player_slot": 0, "kills": hour} for m in ids]))
+                for hour, run, page, ids in pages]
+        spark.createDataFrame(rows, schemas.SUMMARY_PAGES).coalesce(1).write.mode("append").parquet(table_path(base, "summary_pages"))
+        found = summary_stream.incremental_summary_load(spark, base, out_dir=out)
+        return {r["match_id"]: r["kills"] for r in found.collect()}
+
+    assert load((5, "a", 0, [9, 8]), (6, "a", 1, [7]), (5, "b", 0, [9, 6]), (6, "b", 2, [5, 4])) == {9: 5, 8: 5, 7: 6, 6: 5, 5: 6, 4: 6}
+    assert load((1, "b", 1, [9, 6])) == {9: 5, 8: 5, 7: 6, 6: 5}
+    assert load((0, "c", 0, [7])) == {9: 5, 8: 5, 7: 0, 6: 5}
+    touched = spark.read.parquet(os.path.join(out, "_landed", "matches"))
+    assert {(r["_batch"], r["match_id"]) for r in touched.where("_batch > 0").collect()} == {(1, 9), (1, 6), (1, 5), (1, 4), (2, 7)}
+    assert summary_stream.loaded_tables(spark, base, out)["ingest_cursors"].first()["last_seen_match_id"] == 6
+
+
 def test_detail_stream_with_restart_equals_batch(spark, sf0001, scratch_dir):
     base = os.path.join(scratch_dir, "base")
     out = os.path.join(scratch_dir, "out")
