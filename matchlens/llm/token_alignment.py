@@ -19,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.llm.pieces import PieceEncoder, batches, piece_model
+from matchlens.llm.pieces import PieceEncoder, piece_model
 from matchlens.llm.token_files import ByteEncoder, byte_tokenizer
 from matchlens.session import written_in_buckets
 
-# Characters aligned at a time.
-_STEP_CHARS = 1_000_000
+# Texts aligned at a time.
+_TEXTS = 256
+# Words of the first tokenizer that a Python worker remembers, about 200 bytes each.
+_TABLE_WORDS = 300_000
 
 
 def printed_bytes() -> set[str]:
@@ -83,6 +85,8 @@ class Aligner:
         same = [b"".join(map(self.bytes_b.__getitem__, i.tolist())) == t.encode() for i, t in zip(ids_b, spaced)]
         ids_b = [i if s else i[:0] for i, s in zip(ids_b, same)]
         ids_a = [np.frombuffer(i, self.first.width) for i in self.first.encode([t if s else "" for t, s in zip(spaced, same)])]
+        if len(self.first.table) > _TABLE_WORDS:
+            self.first.table.clear()
         n_a, n_b = [len(i) for i in ids_a], [len(i) for i in ids_b]
         a, b = np.concatenate(ids_a).astype(np.int64), np.concatenate(ids_b).astype(np.int64)
         if not len(a):
@@ -139,17 +143,18 @@ def _aligned_blocks(rows: DataFrame, tokenizer_file: str, model_file: str, block
             fields = pa.schema([("block", pa.int64()), ("id", frame.schema.field("id").type), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups")),
                                 ("groups", pa.string()), ("links", pa.binary()), *((c, pa.int32()) for c in ("place", "a", "b")),
                                 ("n", pa.int64())])
-            texts = [t or "" for t in frame.column("text").to_pylist()]
-            for part in batches(texts, _STEP_CHARS):
-                n_a, n_b, n_groups, groups, found = align(texts[part])
+            for start in range(0, frame.num_rows, _TEXTS):
+                part = frame.slice(start, _TEXTS)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                n_a, n_b, n_groups, groups, found = align(texts)
                 pairs, inverse, times = np.unique(found[:, 0] * width + found[:, 1], return_inverse=True, return_counts=True)
                 places = np.array([table.setdefault(p, len(table)) for p in pairs.tolist()], "<u4")
                 counts.append((places, times))
                 ends = np.cumsum([0, *n_groups]).tolist()
                 packed = places[inverse]
-                yield batch(len(groups), id=frame.column("id")[part.start:part.stop], n_a=n_a, n_b=n_b, n_groups=n_groups,
+                yield batch(len(groups), id=part.column("id"), n_a=n_a, n_b=n_b, n_groups=n_groups,
                             groups=groups, links=[packed[i:j].tobytes() for i, j in zip(ends, ends[1:])])
-                chars += sum(map(len, texts[part]))
+                chars += sum(map(len, texts))
                 if chars > block_chars:
                     yield links()
                     block, table, counts, chars = block + 1, {}, [], 0
@@ -167,7 +172,7 @@ def link_counts(links: DataFrame) -> DataFrame:
 
 
 def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-                    block_chars: int = 8_000_000) -> DataFrame:
+                    block_chars: int = 4_000_000) -> DataFrame:
     """Align the tokens of a byte-level tokenizer (A) and a SentencePiece model (B) on whole texts.
 
     Both read a text with a space before it.  Returns per row ``id``, ``n_a``,
