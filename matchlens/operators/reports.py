@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions import labels
-from matchlens.functions.columns import game_clock, strip_prefix, won
+from matchlens.functions.columns import game_clock, ratio, strip_prefix, won
 from matchlens.sources import constants as const
 
 
@@ -254,3 +254,39 @@ def match_documents(game_matches: DataFrame, match_players: DataFrame, item_rows
                        ("teamfights", fights)):
         doc = doc.withColumn(name, F.coalesce(F.col(name), F.array().cast(part.schema[name].dataType)))
     return doc
+
+
+def fight_participation(latest: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Per player: the match's team fights, those the player killed or died in, and the kills and deaths there.
+
+    A kill's victims are the players of the other side on the hero it names.  All
+    of it lies in one document, so nothing is shuffled.
+    """
+    d = F.col("doc")
+    fights = F.array_distinct(F.filter(
+        F.transform(d["teamfights"], lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"))),
+        lambda f: f["start"].isNotNull() & f["end"].isNotNull()))
+    kills = F.flatten(F.transform(d["players"], lambda p: F.transform(
+        F.coalesce(p["kills_log"], F.array().cast("array<struct<time:int,key:string>>")),
+        lambda k: F.struct(p["player_slot"], k["time"], k["key"]))))
+    players = latest.select("match_id", F.coalesce(fights, F.array().cast("array<struct<start:int,end:int>>")).alias("_fights"),
+                            kills.alias("_kills"), F.explode(d["players"]).alias("p"))
+    names = heroes.select("hero_id", F.col("name").alias("_hero"))
+    rows = players.join(F.broadcast(names), F.col("p.hero_id") == F.col("hero_id"), "left")
+    slot, radiant = F.col("p.player_slot"), F.col("p.player_slot") < 128
+    rows = rows.select(
+        "match_id", slot.alias("player_slot"), "_fights",
+        F.filter("_kills", lambda k: k["player_slot"] == slot).alias("_killed"),
+        F.filter("_kills", lambda k: ((k["player_slot"] < 128) != radiant) & (k["key"] == F.col("_hero"))).alias("_died"))
+
+    def during(f: Column, k: Column) -> Column:
+        return k["time"].between(f["start"], f["end"])
+
+    def fought(events: str) -> Column:
+        return F.size(F.filter(events, lambda k: F.exists("_fights", lambda f: during(f, k)))).cast("long")
+
+    attended = F.size(F.filter("_fights", lambda f: F.exists(F.concat("_killed", "_died"), lambda k: during(f, k)))).cast("long")
+    fights = F.size("_fights").cast("long")
+    return rows.select("match_id", "player_slot", fights.alias("fights"), attended.alias("attended"),
+                       fought("_killed").alias("fight_kills"), fought("_died").alias("fight_deaths"),
+                       ratio(attended, fights).alias("participation"))

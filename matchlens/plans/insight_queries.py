@@ -7,6 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.operators import draft_records as drafts
 from matchlens.operators import insights, models, normalize, reports, sequences
 from matchlens.operators import selection as sel
 from matchlens.session import new_run_dir, use_utc, written
@@ -72,6 +73,13 @@ def similar_drafts(spark: SparkSession, base_dir: str, ally_heroes: Sequence[int
                                    ally_heroes, enemy_heroes, k)
 
 
+def draft_records(spark: SparkSession, base_dir: str, min_similarity: float = 0.25,
+                  flt: sel.MatchFilter | None = None) -> DataFrame:
+    """For every match of every player, the record in their earlier matches with a similar draft."""
+    t = _tables(spark, base_dir)
+    return drafts.draft_records(_selection(t, flt), t.match_players, min_similarity)
+
+
 def adjusted_winrates(spark: SparkSession, base_dir: str, prior: float = 10.0,
                       flt: sel.MatchFilter | None = None) -> DataFrame:
     """Allies and opponents ranked by wins above expectation."""

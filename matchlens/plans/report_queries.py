@@ -145,3 +145,8 @@ def match_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         normalize.detail_draft(latest), normalize.detail_objectives(latest), normalize.detail_chat(latest),
         normalize.detail_teamfights(latest))
 
+
+def fight_participation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seat: team fights it took part in, and its kills and deaths there."""
+    d = _Docs(spark, base_dir)
+    return reports.fight_participation(d.latest, d.heroes)
