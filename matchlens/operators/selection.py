@@ -232,7 +232,10 @@ def select_matches(match_players: DataFrame, game_matches: DataFrame, f: MatchFi
             picked = _with_presence(picked, match_players, ids, column, same_side)
     picked = picked.join(matches, "match_id")
     if keep_roster:
-        rosters = match_players.groupBy("match_id").agg(
+        others = match_players
+        if f != MatchFilter():  # read the seats of the selected matches only
+            others = others.join(picked.select("match_id"), "match_id", "left_semi")
+        rosters = others.groupBy("match_id").agg(
             F.collect_list(F.struct(*[F.col(c) for c in roster_fields])).alias("roster"))
         picked = picked.join(rosters, "match_id")
     out = picked.withColumn("won", won()).withColumn("me_account_id", F.col("account_id"))
