@@ -10,6 +10,7 @@ vocabulary stand for which of the other.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlens.llm.byte_bpe import SPLIT_PATTERN
 from matchlens.llm.pieces import PieceEncoder, piece_model
 from matchlens.llm.token_files import ByteEncoder, byte_tokenizer
 from matchlens.session import written_in_buckets
@@ -29,14 +31,40 @@ _TEXTS = 256
 _TABLE_WORDS = 300_000
 
 
-def printed_bytes() -> set[str]:
+def printed_bytes() -> dict[str, int]:
     """The characters that stand for the 256 bytes in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves, the other 68 bytes in
     turn for the characters from U+0100 on.
     """
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {chr(i) for i in [*plain, *range(256, 512 - len(plain))]}
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class RankedByteEncoder(ByteEncoder):
+    """Encodes as the tokenizer file does without special tokens, from the ranks of its vocabulary, which is faster."""
+
+    def __init__(self, tokenizer_file: str):
+        import tiktoken
+
+        super().__init__(tokenizer_file)
+        byte, special = printed_bytes(), self.model.get_added_tokens_decoder()
+        self.tokens = {t: i for t, i in self.model.get_vocab().items() if i not in special}
+        if not set(byte) <= set(self.tokens):
+            raise ValueError(f"{tokenizer_file} is not a byte-level vocabulary")
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in self.tokens.items()}
+        self.ids = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.model.encode_special_tokens = True
+        probe = "It's  a naïve test,\n\n\twith 12.5 漢字 words… <|endoftext|>  "
+        if self.ids(probe) != self.model.encode(probe, add_special_tokens=False).ids:
+            raise ValueError(f"{tokenizer_file} splits or merges in another way than byte-level BPE")
+
+    def _learn(self, words: list[str]) -> None:
+        self.table.update((w, self.whole(" " + w)) for w in words)
+
+    def whole(self, text: str) -> bytes:
+        return array(self.width, self.ids(text)).tobytes()
 
 
 def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -63,15 +91,12 @@ class Aligner:
     """Encodes texts with both tokenizers and aligns their tokens."""
 
     def __init__(self, tokenizer_file: str, model_file: str):
-        self.first, self.second = ByteEncoder(tokenizer_file), PieceEncoder(model_file)
-        self.first.model.encode_special_tokens = True
+        self.first, self.second = RankedByteEncoder(tokenizer_file), PieceEncoder(model_file)
         pieces = self.second.model
-        vocabulary = self.first.model.get_vocab()
-        if not printed_bytes() <= set(vocabulary):
-            raise ValueError(f"{tokenizer_file} is not a byte-level vocabulary")
         # Each character of a token stands for one byte, so its joined tokens are the text, whatever it holds.
-        self.length_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.length_a[list(vocabulary.values())] = list(map(len, vocabulary))
+        tokens = self.first.tokens
+        self.length_a = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.length_a[list(tokens.values())] = list(map(len, tokens))
         self.bytes_b = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
                         else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.vocab_size())]
         self.length_b = np.array([len(b) for b in self.bytes_b], np.int64)
