@@ -23,13 +23,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables a job writes and for checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir`` when set, else the checkpoint
-    folder of the context, else the SQL warehouse folder of the session.
+    folder of the context, else the SQL warehouse folder of the session.  On a
+    cluster a warehouse on a local disk will not do, as executors do not share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

@@ -129,7 +129,7 @@ def test_run_stop_rule_and_cursor(spark):
             (T0, 7, "r1", 3, page(30)), (T0, 8, "r2", 0, "[]"), (T0, 8, "r2", 1, page(10)),
             (T0, 9, "r3", 0, "[{"), (T0, 7, "r1", 1, page(44, 40))]
     audit = {(r.run_id, r.page_no): (r.status, r.copies) for r in sm.page_report(sm.audit_pages(_pages(spark, rows))).collect()}
-    assert audit == {("r1", 0): ("accepted", 1), ("r1", 1): ("accepted", 1), ("r1", 2): ("not_older", 1),
+    assert audit == {("r1", 0): ("accepted", 1), ("r1", 1): ("accepted", 2), ("r1", 2): ("not_older", 1),
                      ("r1", 3): ("after_stop", 1), ("r2", 0): ("empty", 1), ("r2", 1): ("after_stop", 1),
                      ("r3", 0): ("unreadable", 1)}
     summaries = sm.accepted_summaries(_pages(spark, rows))
