@@ -5,11 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.llm import (exact_dedup, language_id, line_quality, lm_scoring, mixing, pieces, simhash, token_files,
-                           toxicity, vector_dedup)
+from matchlens.llm import (byte_bpe, exact_dedup, language_id, line_quality, lm_scoring, mixing, pieces, ranked_search, simhash,
+                           token_alignment, token_files, toxicity, vector_dedup)
 from tests.llm.conftest import ODD_TEXTS
 
-CLASHES = ["row", "id", "hash", "norm", "kept", "fp", "score", "copies", "steps", "label", "ids", "tokens"]
+CLASHES = ["row", "id", "hash", "norm", "kept", "fp", "score", "copies", "steps", "label", "ids", "tokens",
+           "block", "place", "rank", "query", "n"]
 
 
 def read_back(docs, folder, scratch_dir):
@@ -27,6 +28,8 @@ OPERATORS = {
     "simhash": lambda d, f, s: simhash.near_duplicates(d),
     "pieces": lambda d, f, s: pieces.encode_documents(d, pieces.piece_model(f)),
     "token files": read_back,
+    "byte-level BPE": lambda d, f, s: byte_bpe.encode_documents(d, byte_bpe.rank_file(f)),
+    "token alignment": lambda d, f, s: token_alignment.align_documents(d, token_files.byte_tokenizer(f), pieces.piece_model(f)),
     "language": lambda d, f, s: language_id.identify_languages(d, language_id.train_language_model(d)),
     "likelihood": lambda d, f, s: lm_scoring.score_documents(d),
     "toxicity": lambda d, f, s: toxicity.score_toxicity(d, toxicity.train_toxicity(labelled(d, "toxic"))),
@@ -55,6 +58,15 @@ def test_mixing_odd_rows(make_docs):
     assert mixing.mix_sources(make_docs([])).collect() == []
 
 
+def test_search_odd_rows(make_docs):
+    """Rows without an id come after others of their score; repeated rows are ranked one by one."""
+    docs = make_docs([(None, "same text", None, None), (4, "same text", "en", "a"), (4, "same text", "en", "a"), (5, None, "en", "a")])
+    docs = docs.withColumn("id", F.lit("clash")).withColumn("rank", F.lit("clash")).withColumn("score", F.lit("clash"))
+    queries = make_docs([(1, "Text?", None, None), (1, "Text?", None, None), (2, None, None, None)])
+    found = ranked_search.search_documents(docs, queries, query_id_col="doc_id").orderBy("rank").collect()
+    assert [(r["query_id"], r["rank"], r["id"]) for r in found] == [(1, 1, 4), (1, 2, 4), (1, 3, None)]
+
+
 def test_vectors_without_direction_link_with_nothing(spark):
     inf, nan = float("inf"), float("nan")
     vectors = [[1.0, 0.0], [2.0, 0.0], [1.0, 0.0], None, [], [0.0, 0.0], [None, 1.0], [inf, 1.0], [nan, 1.0], [1.0, 0.0, 0.0]]
