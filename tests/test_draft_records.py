@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from matchlens.operators import draft_records as drafts
 from matchlens.operators.draft_records import draft_records
 
 SEAT = "match_id long, player_slot int, account_id long, hero_id int, is_radiant boolean"
@@ -53,3 +54,18 @@ def test_records_equal_comparing_all_pairs(spark, min_similarity):
         assert (row["neighbours"], row["wins"]) == (len(alike), wins)
         assert row["best_similarity"] == (max(alike)[0] if alike else None)
         assert row["winrate"] == (wins / len(alike) if alike else None)
+
+
+def test_many_matches_are_compared_in_parts(spark, monkeypatch):
+    """One player's 2,600 matches, made up: the same records in one part as in 16, and few copies of a draft."""
+    seats = [(m, slot, 1 if account == 1 else None, hero, radiant) for m, slot, account, hero, radiant in made_up_seats(2600)]
+    table = spark.createDataFrame(seats, SEAT)
+    mine = table.where("account_id = 1").select(
+        F.col("account_id").alias("me_account_id"), "match_id", "player_slot", "is_radiant",
+        F.timestamp_seconds(F.floor(F.col("match_id") / 3)).alias("start_time"), (F.col("match_id") % 2 == 0).alias("won"))
+    whole = draft_records(mine, table, 0.6).collect()
+    monkeypatch.setattr(drafts, "_PART_DRAFTS", 100)
+    assert sorted(draft_records(mine, table, 0.6).collect()) == sorted(whole)
+    assert sum(r["neighbours"] for r in whole) > 0
+    copies = drafts.paired_parts(mine.select("*", F.lit(0).alias("_time"), F.col("won").alias("_won"), F.array().alias("_draft")))
+    assert copies.count() == 16 * mine.count()
