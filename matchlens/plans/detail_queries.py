@@ -153,13 +153,13 @@ def enrich_job(spark: SparkSession, base_dir: str, as_of=merge.DEFAULT_AS_OF,
     use_utc(spark)
     t = Tables(spark, base_dir, current)
     out = out_dir or new_run_dir(spark, "enrich_job")
-    docs = write_table(_docs(spark, base_dir), os.path.join(out, "_parsed_documents.parquet"))
+    docs = write_table(det.judged_documents(t.detail_docs), os.path.join(out, "_parsed_documents.parquet"))
     write_table(docs.where(~F.col("accepted")).select("match_id", "fetched_at", "payload", "reason"),
                 table_path(out, "detail_quarantine"))
     classified = merge.classify_documents(docs, t.game_matches, as_of)
     write_version(merge.merge_match_details(t.game_matches, classified), "game_matches", table_path(out, "game_matches", buckets))
     write_version(merge.upsert_seats(t.match_players, docs), "match_players", table_path(out, "match_players", buckets))
-    latest = det.latest_parsed(docs)
+    latest = docs.where("newest")
     replaced = latest.select("match_id")
     for name, build in CHILD_TABLES.items():
         nxt = merge.replace_children(t.find(name), align(build(latest), schemas.STORED_TABLES[name]), replaced)

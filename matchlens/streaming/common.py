@@ -62,10 +62,10 @@ def run_available(spark: SparkSession, source: str, schema: StructType, checkpoi
 class BucketStore:
     """Tables of a load, kept in buckets of matches so that a trigger rewrites only those it touches.
 
-    A trigger writes its buckets of every table under a new version and then
-    logs which buckets that version replaces; only then do readers see them,
-    all tables at once.  A trigger that is replayed writes a newer version with
-    the same rows.
+    A trigger writes its buckets of every table, one file each, under a new
+    version and then logs which buckets that version replaces; only then do
+    readers see them, all tables at once.  A trigger that is replayed writes a
+    newer version with the same rows.
     """
 
     BUCKETS = 64
@@ -88,7 +88,7 @@ class BucketStore:
         latest = self._latest()
         version = 1 + (0 if latest is None else latest.agg(F.max("_version")).first()[0])
         for name, df in tables.items():
-            (df.withColumn("_version", F.lit(version)).withColumn("_bucket", self.bucket())
+            (df.withColumn("_version", F.lit(version)).withColumn("_bucket", self.bucket()).repartition("_bucket")
              .write.mode("append").partitionBy("_version", "_bucket").parquet(table_path(self.out_dir, name)))
         rows = self.spark.createDataFrame([(b, version) for b in buckets], "_bucket int, _version long")
         rows.coalesce(1).write.mode("append").parquet(os.path.join(self.out_dir, "_versions"))

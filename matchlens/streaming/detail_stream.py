@@ -31,8 +31,8 @@ def rebuild(spark: SparkSession, base_dir: str, out_dir: str, buckets: list[int]
     t = Tables(spark, base_dir)
     touched = BucketStore.bucket().isin(buckets)
     matches, seats = t.game_matches.where(touched), t.match_players.where(touched)
-    docs = written(det.landed_documents(read_log(spark, out_dir, LOG, schemas.DETAIL_DOCS).where(touched)), "documents")
-    latest = det.latest_parsed(docs)
+    docs = written(det.judged_documents(read_log(spark, out_dir, LOG, schemas.DETAIL_DOCS).where(touched)), "documents")
+    latest = docs.where("newest")
     tables = {
         "detail_quarantine": docs.where(~F.col("accepted")).select("match_id", "fetched_at", "payload", "reason"),
         "match_players": merge.upsert_seats(seats, docs),

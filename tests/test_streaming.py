@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from matchlens import schemas
 from matchlens.operators import merge
+from matchlens.sources import details as det
 from matchlens.sources import summaries as sm
-from matchlens.sources.tables import Tables, table_path
+from matchlens.sources.tables import Tables, align, table_path
 from matchlens.streaming import detail_stream, summary_stream
 from matchlens.streaming.common import BucketStore
 from matchlens.plans import detail_queries
@@ -103,3 +104,19 @@ def test_detail_stream_rewrites_touched_matches_only(spark, sf0001, scratch_dir)
     assert before <= files() and [r["n"] == 1 for r in stored()] == [False, True]
     want = detail_queries.detail_match_merge(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_bucket_is_one_file_however_many_tasks_write(spark, scratch_dir):
+    rows = spark.range(0, 2000, numPartitions=8).select(F.col("id").alias("match_id"), F.lit(1).alias("time"))
+    store = BucketStore(spark, scratch_dir)
+    store.replace({"match_objectives": align(rows, schemas.MATCH_OBJECTIVES)}, list(range(store.BUCKETS)))
+    written = store.read("match_objectives")
+    assert written.count() == 2000
+    assert len([f for f in written.inputFiles() if "_bucket=" in f]) == store.BUCKETS
+
+
+def test_judged_documents_mark_the_newest_parsed_one(spark, odd):
+    landed = Tables(spark, odd).detail_docs
+    key = ["match_id", "fetched_at", "_digest"]
+    marked = det.judged_documents(landed).where("newest").select(key).collect()
+    assert marked and sorted(marked) == sorted(det.latest_parsed(det.landed_documents(landed)).select(key).collect())
