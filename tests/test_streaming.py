@@ -115,8 +115,13 @@ def test_a_bucket_is_one_file_however_many_tasks_write(spark, scratch_dir):
     assert len([f for f in written.inputFiles() if "_bucket=" in f]) == store.BUCKETS
 
 
-def test_judged_documents_mark_the_newest_parsed_one(spark, odd):
-    landed = Tables(spark, odd).detail_docs
-    key = ["match_id", "fetched_at", "_digest"]
-    marked = det.judged_documents(landed).where("newest").select(key).collect()
-    assert marked and sorted(marked) == sorted(det.latest_parsed(det.landed_documents(landed)).select(key).collect())
+def test_judged_documents_mark_the_newest_parsed_one(spark):
+    """Documents made up for the test: match 1 ends with an unparsed one, match 2 has two copies but for a flag."""
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    doc = lambda match, version: json.dumps({"match_id": match, "version": version})
+    rows = [(at(1), 1, True, doc(1, 20)), (at(2), 1, True, doc(1, 21)), (at(3), 1, True, doc(1, None)), (at(4), 1, True, "{broken"),
+            (at(1), 2, True, doc(2, 20)), (at(1), 2, False, doc(2, 20)), (at(1), 3, True, None)]
+    docs = det.judged_documents(spark.createDataFrame(rows, schemas.DETAIL_DOCS)).collect()
+    assert sorted((r["match_id"], r["doc"]["version"]) for r in docs if r["newest"]) == [(1, 21), (2, 20)]
+    assert [r["payload"] for r in docs if not r["accepted"]] == ["{broken"]
+    assert [r["match_id"] for r in docs if r["payload"] is None] == [3]
