@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.llm.byte_bpe import SPLIT_PATTERN
+from matchlens.llm.byte_bpe import SPLIT_PATTERN, printed_bytes
 from matchlens.llm.pieces import PieceEncoder, piece_model
 from matchlens.llm.token_files import ByteEncoder, byte_tokenizer
 from matchlens.session import written_in_buckets
@@ -31,17 +31,6 @@ _TEXTS = 256
 _TABLE_WORDS = 300_000
 
 
-def printed_bytes() -> dict[str, int]:
-    """The characters that stand for the 256 bytes in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other 68 bytes in
-    turn for the characters from U+0100 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class RankedByteEncoder(ByteEncoder):
     """Encodes as the tokenizer file does without special tokens, from the ranks of its vocabulary, which is faster."""
 

@@ -9,11 +9,13 @@ system holds and Spark commits as a whole.
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.byte_bpe import SPLIT_PATTERN, id_width, printed_bytes
 from matchlens.llm.pieces import batches
 from matchlens.session import new_run_dir, written
 
@@ -28,6 +31,10 @@ from matchlens.session import new_run_dir, written
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 # Words a Python worker remembers, about 200 bytes each; past this it starts a new table.
 _TABLE_WORDS = 1_400_000
+# Parts of words, such as punctuation, whose ids it keeps at hand.
+_PARTS = 1 << 16
+# Signs that often follow a word; a run of them is one part.
+_SIGNS = ".,;:!?)"
 
 
 def pack(values: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
@@ -59,35 +66,66 @@ def unpack(control: bytes, data: bytes) -> np.ndarray:
     return values
 
 
-def id_width(vocabulary: int) -> str:
-    """Type code of the narrowest array that holds the ids between encoding and coding."""
-    return "H" if vocabulary <= 1 << 16 else "I"
-
-
 class ByteEncoder:
     """Encodes texts exactly as the tokenizer file's own ``encode`` does, special tokens included.
 
     The tokenizer never joins a word with the space before the next word, so
     each distinct word is encoded once.  Texts with other white space before a
     space are encoded whole.
+
+    A byte-level tokenizer spends most of its time on splitting, so words are
+    split here and only the parts go to its model.
     """
 
     def __init__(self, tokenizer_file: str):
+        import regex
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(tokenizer_file, encoding="utf-8") as f:
-            self.model = Tokenizer.from_str(f.read())
+            text = f.read()
+        self.model = Tokenizer.from_str(text)
         self.width = id_width(self.model.get_vocab_size())
         self.table: dict[str, bytes] = {}
+        settings = json.loads(text)
+        splitter = settings["pre_tokenizer"] or {}
+        self.byte_level = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                           and not settings["normalizer"])
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)").search
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.merge, self.printed = self.model.model.tokenize, "".join(sorted(printed_bytes(), key=printed_bytes().get))
+        self.part = lru_cache(_PARTS)(self._part)
+
+    def _splits_alike(self, word: str) -> bool:
+        """Whether the split pattern surely cuts a word as the tokenizer does.
+
+        Not with special tokens, nor with characters that Unicode may have
+        assigned since: libraries differ in whether these are letters.
+        """
+        return self.byte_level and (word.isascii() or word.replace("\n", "").isprintable()) and not self.special(word)
+
+    def _part(self, part: str) -> bytes:
+        """Packed ids of one part of the split pattern."""
+        printed, _ = codecs.charmap_decode(part.encode(), "strict", self.printed)
+        return array(self.width, [t.id for t in self.merge(printed)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Packed ids of a word with the space before it."""
+        if not self._splits_alike(word):
+            return self.whole(" " + word)
+        letters = word.rstrip(_SIGNS)
+        if not letters.isalpha():
+            return b"".join(map(self.part, self.split(" " + word)))
+        ids = self.table.get(letters) or self._part(" " + letters)
+        return ids if len(letters) == len(word) else ids + self.part(word[len(letters):])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with the space before it."""
-        found = self.model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        self.table.update((w, array(self.width, e.ids).tobytes()) for w, e in zip(words, found))
+        """Encode new words; shorter ones first, as a word with a sign behind it builds on the bare one."""
+        for word in sorted(words, key=len):
+            self.table[word] = self._word(word)
 
     def whole(self, text: str) -> bytes:
-        return array(self.width, self.model.encode(text, add_special_tokens=False).ids).tobytes()
+        return array(self.width, self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""

@@ -1,6 +1,7 @@
 """Token ids against the tokenizer libraries, and round trips of the file format."""
 
 import os
+import random
 
 import numpy as np
 
@@ -36,6 +37,26 @@ def test_token_files_equal_the_library(spark, make_docs, tokenizers, scratch_dir
         start += len(ids)
 
 
+def test_words_are_split_without_the_library(tokenizers):
+    encoder = token_files.ByteEncoder(token_files.byte_tokenizer(tokenizers))
+    words = ["plain", "naïve,", "end.\nNext", "it's", "漢字12", "plain...", "$5"]
+    expected = [e.ids for e in encoder.model.encode_batch([" " + w for w in words], add_special_tokens=False)]
+    encoder.model = None  # its own splitting takes longer than merging
+    encoder._learn(words)
+    assert [np.frombuffer(encoder.table[w], encoder.width).tolist() for w in words] == expected
+
+
+def test_random_texts_equal_the_library(tokenizers):
+    encoder = token_files.ByteEncoder(token_files.byte_tokenizer(tokenizers))
+    # Made up for the test: signs, white space, unassigned characters and a special token in any order.
+    signs = ["a", "The", "é", "漢", "1", "½", " ", " ", " ", "\n", "\t", "\xa0", "\x85", ".", ",", "'s", "'", "_", "😀", "\u0301",
+             "\u200d", "\u0558", "\ua7ce", "<|endoftext|>", "<|", "\0", "Ġ"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(signs, k=draw.randrange(20))) for _ in range(5_000)]
+    expected = [e.ids for e in encoder.model.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(i, encoder.width).tolist() for i in encoder.encode(texts)] == expected
+
+
 def test_packing_round_trip():
     sizes = np.array([0, 1, 5, 4, 0, 90])
     values = np.random.default_rng(0).choice([0, 1, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], 100).astype("<u4")
